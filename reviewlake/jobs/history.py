@@ -152,13 +152,15 @@ def project_gold_history(spark: SparkSession, tables: str) -> DataFrame:
 def only_tracked(spark: SparkSession, tables: str) -> DataFrame:
     """History lines of games that Gold tracks."""
     tracked = read_table(spark, tables, GOLD_REVIEWS).select(GAME_KEY).where(F.col(GAME_KEY).isNotNull())
-    return keep_matching(hist.lines_with_game(_history(spark, tables)), tracked, [GAME_KEY])
+    lines = keep_matching(hist.lines_with_game(_history(spark, tables)), tracked, [GAME_KEY])
+    return lines.select("line_no", GAME_KEY, "review_id")
 
 
 def only_selected(spark: SparkSession, tables: str) -> DataFrame:
     """History lines of games whose catalog name selects them for Gold."""
     named = cat.named_games(cat.resolve_documents(read_table(spark, tables, GAME_CATALOG))).select(GAME_KEY)
-    return keep_matching(hist.lines_with_game(_history(spark, tables)), named, [GAME_KEY])
+    lines = keep_matching(hist.lines_with_game(_history(spark, tables)), named, [GAME_KEY])
+    return lines.select("line_no", GAME_KEY, "review_id")
 
 
 def only_new_reviews(spark: SparkSession, tables: str) -> DataFrame:

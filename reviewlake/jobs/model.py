@@ -15,7 +15,7 @@ def recommend_from_text(spark: SparkSession, tables: str) -> DataFrame:
     Gold rows promoted from the feed often lack the flag; the prediction fills
     that gap for the ratings dashboard.
     """
-    training = recommend.labelled_history(read_table(spark, tables, REVIEW_HISTORY)).checkpoint()
+    training = recommend.labelled_history(read_table(spark, tables, REVIEW_HISTORY))
     model = recommend.fit_recommender(training)
     gold = read_table(spark, tables, GOLD_REVIEWS).select(*GOLD_COLUMNS).distinct()
     return recommend.predict(model, gold)

@@ -135,7 +135,7 @@ def max_review_id(history: DataFrame) -> DataFrame:
 def game_name(history: DataFrame) -> DataFrame:
     """Each game's smallest non-null name in code-point order, and its number of distinct names."""
     names = (history.where(F.col("app_id").isNotNull())
-             .groupBy(_game_text().alias(GAME_KEY), "app_name").agg())
+             .select(_game_text().alias(GAME_KEY), "app_name").distinct())
     return names.groupBy(GAME_KEY).agg(F.min("app_name").alias("name"), F.count("app_name").alias("n_names"))
 
 
