@@ -21,7 +21,7 @@ from reviewlake.schemas import GAME_KEY
 # Counters of the review's author used as features.
 COUNTERS = ("num_games_owned", "playtime_forever", "playtime_last_two_weeks")
 # Size of the hashed term space.
-TEXT_FEATURES = 1 << 18
+TEXT_FEATURES = 1 << 14
 
 
 def features(reviews: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def labelled_history(history: DataFrame) -> DataFrame:
     return rows.withColumn("label", F.col("recommended").cast("double"))
 
 
-def fit_recommender(training: DataFrame, max_iter: int = 50, reg: float = 0.01) -> PipelineModel:
+def fit_recommender(training: DataFrame, max_iter: int = 20, reg: float = 0.01) -> PipelineModel:
     """Fits tokenizer, hashed TF-IDF and a logistic regression on labelled rows."""
     stages = [
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern="(?U)\\W+", toLowercase=True),

@@ -21,6 +21,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from reviewlake.schemas import FEED_PAGES_DDL
+from reviewlake.shipping import ship_by_value
+
+ship_by_value(__name__)
 
 # The feed's address for one game's reviews, and its fixed query: JSON, 100 reviews per page, newest first.
 FEED_URL = "https://store.steampowered.com/appreviews/{appid}"
