@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.lake import Lake
@@ -34,15 +34,14 @@ class LoadReport:
 def load_history(spark: SparkSession, dump: DataFrame, lake: Lake) -> LoadReport:
     """Replaces Silver history with the typed lines of the dump; lines without keys go to the quarantine.
 
-    Counts are observed while the two writes run, so they cost no extra pass.
+    Rows written and quarantined are counted on the written Parquet tables, which
+    Spark answers from file footers; rows read are counted on the input.
     """
-    written, quarantined = Observation("written"), Observation("quarantined")
-    good = hist.to_silver_history(dump).observe(written, F.count(F.lit(1)).alias("n"))
-    bad = hist.quarantined_lines(dump).observe(quarantined, F.count(F.lit(1)).alias("n"))
-    bad.write.mode("overwrite").parquet(lake.quarantine("history"))
-    overwrite_partitioned(good, lake.silver_history, "app_id")
-    n_written, n_bad = int(written.get["n"]), int(quarantined.get["n"])
-    report = LoadReport(n_written + n_bad, n_written, n_bad)
+    hist.quarantined_lines(dump).write.mode("overwrite").parquet(lake.quarantine("history"))
+    overwrite_partitioned(hist.to_silver_history(dump), lake.silver_history, "app_id")
+    n_written = spark.read.parquet(lake.silver_history).count()
+    n_bad = spark.read.parquet(lake.quarantine("history")).count()
+    report = LoadReport(dump.count(), n_written, n_bad)
     spark.createDataFrame([(json.dumps(report.__dict__),)], "value string").write.mode("overwrite").text(
         lake.report("load_history"))
     return report
