@@ -46,6 +46,26 @@ SELECT line_no, strftime(make_timestamp(timestamp_created * 1000000), '%Y-%m-%d'
 FROM review_history
 """
 
+# The history without whole-line repeats once the two review times are days.
+DISTINCT_DAY_LINES_SQL = """
+SELECT DISTINCT app_id, app_name, review_id, language, review,
+       make_timestamp((timestamp_created - (timestamp_created % 86400 + 86400) % 86400) * 1000000) AS timestamp_created,
+       make_timestamp((timestamp_updated - (timestamp_updated % 86400 + 86400) % 86400) * 1000000) AS timestamp_updated,
+       recommended, votes_helpful, votes_funny, weighted_vote_score, comment_count, steam_purchase, received_for_free,
+       written_during_early_access, author_steamid, author_num_games_owned, author_num_reviews,
+       author_playtime_forever, author_playtime_last_two_weeks, author_playtime_at_review, author_last_played
+FROM review_history
+"""
+
+# Deduplicated history in the twelve columns history rows have in Gold.
+HISTORY_GOLD_COLUMNS_SQL = f"""
+SELECT CAST(app_id AS VARCHAR) AS appid, app_name, review_id, language, author_steamid, author_last_played,
+       author_num_games_owned, author_playtime_forever,
+       CASE lower(recommended) WHEN 'true' THEN true WHEN 'false' THEN false END AS recommended,
+       votes_helpful, votes_funny, timestamp_created
+FROM ({DISTINCT_DAY_LINES_SQL}) WHERE app_id IS NOT NULL
+"""
+
 # History lines of games that Gold tracks.
 TRACKED_LINES_SQL = """
 SELECT line_no, CAST(app_id AS VARCHAR) AS appid, review_id FROM review_history

@@ -11,6 +11,13 @@ from reviewlake.streaming import jobs as st
 
 TOPIC_FILE = f"{TOPIC_MESSAGES}.parquet"
 
+# What a consumer from the earliest offset has read per partition once drained.
+PARTITION_PROGRESS_SQL = """
+SELECT topic, partition, count(*) AS n_messages, min("offset") AS first_offset, max("offset") AS last_offset,
+       min(timestamp) AS first_time, max(timestamp) AS last_time
+FROM topic_messages GROUP BY topic, partition
+"""
+
 
 def _stream(spark: SparkSession, tables: str) -> DataFrame:
     return topic_file_stream(spark, tables, glob=TOPIC_FILE)
