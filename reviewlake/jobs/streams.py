@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewlake.jobs.topic import DECODED_MESSAGES_SQL, LAST_DELIVERIES_SQL, VALID_DELIVERIES_SQL
 from reviewlake.lake import Lake
 from reviewlake.sources.tables import TOPIC_MESSAGES
 from reviewlake.sources.topic import topic_file_stream
@@ -18,6 +19,30 @@ SELECT topic, partition, count(*) AS n_messages, min("offset") AS first_offset,
 FROM topic_messages GROUP BY topic, partition
 """
 
+# Per review id, the last delivery among JSON objects with a numeric review id; payload without byte-order mark.
+LANDED_PAYLOADS_SQL = f"""
+SELECT recommendationid, appid, txt AS payload, partition, "offset" FROM (
+  SELECT *, row_number() OVER (PARTITION BY recommendationid
+                               ORDER BY timestamp DESC, partition DESC, "offset" DESC) AS rn
+  FROM ({DECODED_MESSAGES_SQL})
+  WHERE is_object AND regexp_full_match(recommendationid, '-?[0-9]+')
+    AND try_cast(recommendationid AS BIGINT) IS NOT NULL)
+WHERE rn = 1
+"""
+
+# Per game, the largest review id and the number of valid messages.
+STREAM_MARKS_SQL = f"""
+SELECT appid, max(CAST(recommendationid AS BIGINT)) AS max_id, count(*) AS n_messages
+FROM ({VALID_DELIVERIES_SQL}) GROUP BY appid
+"""
+
+# Per game, distinct reviews and recommendations by each review's last delivery.
+STREAM_REVIEW_COUNTS_SQL = f"""
+SELECT appid, count(*) AS n_reviews, count(*) FILTER (WHERE voted_up) AS n_recommended,
+       count(*) FILTER (WHERE NOT voted_up) AS n_not_recommended
+FROM ({LAST_DELIVERIES_SQL}) GROUP BY appid
+"""
+
 
 def _stream(spark: SparkSession, tables: str) -> DataFrame:
     return topic_file_stream(spark, tables, glob=TOPIC_FILE)
