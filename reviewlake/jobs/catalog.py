@@ -88,6 +88,37 @@ GROUP BY appid
 """
 
 
+# Per history game: the clean name (smallest name, or the unidentified name) and the largest review id.
+HISTORY_NAMES_AND_MARKS_SQL = """
+SELECT CAST(app_id AS VARCHAR) AS appid,
+       CASE WHEN min(app_name) IS NOT NULL AND length(min(app_name)) <= 50 THEN min(app_name)
+            ELSE 'Não identificado' END AS name,
+       max(review_id) AS last_review_retrieved
+FROM review_history WHERE app_id IS NOT NULL GROUP BY app_id
+"""
+
+# The catalog built from the history and the Silver history files.
+BUILT_CATALOG_SQL = f"""
+WITH h AS ({HISTORY_NAMES_AND_MARKS_SQL}),
+f AS (SELECT appid, list_sort(list(path)) AS paths, max(last_modified) AS modified, sum(size)::BIGINT AS size
+      FROM ({SILVER_DATA_FILES_SQL}) WHERE layer = 'history' AND appid IS NOT NULL GROUP BY appid)
+SELECT coalesce(h.appid, f.appid) AS appid, coalesce(h.name, 'Não identificado') AS name,
+       h.last_review_retrieved, coalesce(f.paths, []::VARCHAR[]) AS silver_paths,
+       f.modified AS silver_last_modified, f.size AS silver_size, []::VARCHAR[] AS processed_paths
+FROM h FULL OUTER JOIN f ON h.appid = f.appid
+"""
+
+# Catalog games with names and marks updated from the history; marks never fall.
+UPDATED_CATALOG_SQL = f"""
+WITH c AS (SELECT appid, min(name) AS name, max(last_review_retrieved) AS mark FROM game_catalog GROUP BY appid),
+u AS ({HISTORY_NAMES_AND_MARKS_SQL})
+SELECT c.appid, CASE WHEN u.appid IS NOT NULL THEN u.name ELSE c.name END AS name,
+       CASE WHEN c.mark IS NULL THEN u.last_review_retrieved WHEN u.last_review_retrieved IS NULL THEN c.mark
+            ELSE greatest(c.mark, u.last_review_retrieved) END AS last_review_retrieved
+FROM c LEFT JOIN u ON c.appid = u.appid
+"""
+
+
 def _documents(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, GAME_CATALOG)
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlake.jobs.history import BACKFILLED_REVIEWS_SQL
+from reviewlake.jobs.topic import PROMOTED_REVIEWS_SQL
 from reviewlake.lake import Lake
 from reviewlake.operators import gold as gd
 from reviewlake.plans import backfill, increment
@@ -71,6 +73,24 @@ UNION ALL SELECT 'gold_reviews', count(*) FROM gold_reviews
 """
 
 
+# The serving table: every Gold row with all 14 columns.
+SERVING_ROWS_SQL = """
+SELECT appid, app_name, review_id, language, steamid, last_played, num_games_owned, playtime_forever,
+       playtime_last_two_weeks, review, recommended, votes_up, votes_funny, timestamp_created
+FROM gold_reviews
+"""
+
+# Gold after backfill and promotion replays: the earlier Gold, one backfill, and the promoted rows not added.
+GOLD_AFTER_REPLAYS_SQL = f"""
+WITH backfilled AS ({BACKFILLED_REVIEWS_SQL}),
+promoted AS ({PROMOTED_REVIEWS_SQL})
+SELECT * FROM ({SERVING_ROWS_SQL})
+UNION ALL SELECT * FROM backfilled
+UNION ALL SELECT * FROM promoted p
+WHERE NOT EXISTS (SELECT 1 FROM backfilled b WHERE b.appid = p.appid AND b.review_id = p.review_id)
+"""
+
+
 def _gold(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, GOLD_REVIEWS)
 

@@ -125,6 +125,51 @@ FROM ranked r WHERE rn = 1
 """
 
 
+# Silver history: lines with both keys, the game id as text and the four flags as booleans.
+SILVER_HISTORY_SQL = """
+SELECT CAST(app_id AS VARCHAR) AS app_id, app_name, review_id, language, review, timestamp_created,
+       timestamp_updated, CASE lower(recommended) WHEN 'true' THEN true WHEN 'false' THEN false END AS recommended,
+       votes_helpful, votes_funny, weighted_vote_score, comment_count,
+       CASE lower(steam_purchase) WHEN 'true' THEN true WHEN 'false' THEN false END AS steam_purchase,
+       CASE lower(received_for_free) WHEN 'true' THEN true WHEN 'false' THEN false END AS received_for_free,
+       CASE lower(written_during_early_access) WHEN 'true' THEN true WHEN 'false' THEN false END
+         AS written_during_early_access,
+       author_steamid, author_num_games_owned, author_num_reviews, author_playtime_forever,
+       author_playtime_last_two_weeks, author_playtime_at_review, author_last_played
+FROM review_history WHERE app_id IS NOT NULL AND review_id IS NOT NULL
+"""
+
+
+def _day_of(col: str) -> str:
+    whole = f"CAST(floor({col}) AS BIGINT)"
+    return f"make_timestamp(({whole} - ({whole} % 86400 + 86400) % 86400) * 1000000)"
+
+
+# The current version of every history review, in the Gold schema.
+HISTORY_AS_GOLD_SQL = f"""
+SELECT CAST(app_id AS VARCHAR) AS appid, app_name, review_id, language, author_steamid AS steamid,
+       {_day_of("author_last_played")} AS last_played, author_num_games_owned AS num_games_owned,
+       CAST(trunc(author_playtime_forever) AS BIGINT) AS playtime_forever,
+       CAST(trunc(author_playtime_last_two_weeks) AS BIGINT) AS playtime_last_two_weeks, review,
+       CASE lower(recommended) WHEN 'true' THEN true WHEN 'false' THEN false END AS recommended,
+       votes_helpful AS votes_up, votes_funny, {_day_of("timestamp_created")} AS timestamp_created
+FROM (SELECT *, row_number() OVER (PARTITION BY app_id, review_id
+                                   ORDER BY floor(timestamp_updated / 86400) DESC NULLS LAST,
+                                            votes_helpful DESC NULLS LAST, weighted_vote_score DESC NULLS LAST,
+                                            line_no ASC) AS rn
+      FROM review_history WHERE app_id IS NOT NULL AND review_id IS NOT NULL)
+WHERE rn = 1
+"""
+
+# History reviews of selected games that Gold lacks, in the Gold schema.
+BACKFILLED_REVIEWS_SQL = f"""
+SELECT * FROM ({HISTORY_AS_GOLD_SQL}) h
+WHERE h.appid IN (SELECT appid FROM (SELECT appid, min(name) AS name FROM game_catalog GROUP BY appid)
+                  WHERE regexp_matches(name, '[A-Za-z]') AND name <> 'Não identificado')
+  AND NOT EXISTS (SELECT 1 FROM gold_reviews g WHERE g.appid = h.appid AND g.review_id = h.review_id)
+"""
+
+
 def _history(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, REVIEW_HISTORY)
 
