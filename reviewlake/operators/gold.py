@@ -17,6 +17,14 @@ from reviewlake.schemas import GAME_KEY, GOLD_COLUMNS
 TOP_HELPFUL = 3
 
 
+def union_aligned(*frames: DataFrame) -> DataFrame:
+    """Bag union by column name; a column missing from one input is null in its rows."""
+    result = frames[0]
+    for more in frames[1:]:
+        result = result.unionByName(more, allowMissingColumns=True)
+    return result
+
+
 def tracked_games(gold: DataFrame) -> DataFrame:
     """Games with a Gold partition, with their Gold rows (repeats included)."""
     return (gold.where(F.col(GAME_KEY).isNotNull()).groupBy(GAME_KEY)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake.lake import Lake
-from reviewlake.operators.gold import gold_keys
+from reviewlake.operators.gold import gold_keys, union_aligned
 from reviewlake.operators.joins import drop_matching
 from reviewlake.schemas import GAME_KEY, GOLD_COLUMNS, GOLD_DDL
 from reviewlake.sinks.tables import append_partitioned, path_exists, read_or_empty
@@ -24,7 +24,7 @@ def read_gold(spark: SparkSession, lake: Lake) -> DataFrame:
     """All of Gold: what earlier runs left (`gold_base`) and what this lake appended."""
     appended = read_or_empty(spark, lake.gold, GOLD_DDL).select(*GOLD_COLUMNS)
     if lake.gold_base and path_exists(spark, lake.gold_base):
-        return spark.read.schema(GOLD_DDL).parquet(lake.gold_base).select(*GOLD_COLUMNS).unionByName(appended)
+        return union_aligned(spark.read.schema(GOLD_DDL).parquet(lake.gold_base).select(*GOLD_COLUMNS), appended)
     return appended
 
 

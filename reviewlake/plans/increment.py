@@ -23,7 +23,8 @@ from reviewlake.operators.gold import increment_to_gold, tracked_games
 from reviewlake.operators.joins import bounded_small_side, keep_matching
 from reviewlake.plans.gold import append_new_reviews, read_gold
 from reviewlake.schemas import CATALOG_COLUMNS, FEED_PAGES_DDL, FLAT_REVIEW_FIELDS, GAME_KEY
-from reviewlake.sinks.tables import CatalogStore, overwrite_partitioned, path_exists
+from reviewlake.sinks.tables import CatalogStore, overwrite_partitioned, path_exists, write_snapshot
+from reviewlake.sources.files import scan_json_text
 from reviewlake.sources.topic import RECORD_COLUMNS, read_topic_files
 
 # Partitions of the offline topic; messages are spread over them by the hash of their key.
@@ -63,6 +64,16 @@ def bronze_to_silver(spark: SparkSession, messages: DataFrame, lake: Lake) -> Da
     return read_silver_increment(spark, lake)
 
 
+def json_files_to_parquet(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Converts landed JSON review files (one object per line) to a Parquet snapshot; fails if `target` exists.
+
+    Only the three time fields change (to UTC days); lines that are not JSON
+    objects are skipped and nothing is deduplicated.
+    """
+    write_snapshot(tp.json_reviews_as_days(scan_json_text(spark, source)), target)
+    return spark.read.parquet(target)
+
+
 def read_silver_increment(spark: SparkSession, lake: Lake) -> DataFrame:
     """The Silver increment with its columns in table order."""
     return spark.read.schema(SILVER_INCREMENT_DDL).parquet(lake.silver_increment).select(*SILVER_INCREMENT_COLUMNS)

@@ -110,3 +110,11 @@ class CatalogStore:
 def replace_jdbc_table(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
     """Drops, recreates and fills a relational table through JDBC, one connection per task."""
     df.write.jdbc(url, table, mode="overwrite", properties=properties or {})
+
+
+def publish_to_kafka(messages: DataFrame, servers: str, topic: str, **options: str) -> None:
+    """Sends keyed messages (`key`, `value` binary) to a Kafka topic (needs the Kafka connector)."""
+    writer = messages.select("key", "value").write.format("kafka").option("kafka.bootstrap.servers", servers)
+    for name, value in options.items():
+        writer = writer.option(name, value)
+    writer.option("topic", topic).save()
