@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlake.jobs.feed import INCREMENT_REVIEWS_SQL
 from reviewlake.jobs.history import BACKFILLED_REVIEWS_SQL
-from reviewlake.jobs.topic import PROMOTED_REVIEWS_SQL
+from reviewlake.jobs.topic import FLAT_FIELDS_SQL, LAST_DELIVERIES_SQL, PROMOTED_REVIEWS_SQL, promoted_from, silver_from
 from reviewlake.lake import Lake
 from reviewlake.operators import gold as gd
 from reviewlake.plans import backfill, increment
@@ -91,6 +92,19 @@ WHERE NOT EXISTS (SELECT 1 FROM backfilled b WHERE b.appid = p.appid AND b.revie
 """
 
 
+# The rows one refresh appends: the topic plus the published increment (delivered after it), cleaned and promoted.
+REFRESH_APPENDED_SQL = promoted_from(silver_from(f"""
+WITH published AS (
+  SELECT DISTINCT ON (recommendationid) * FROM ({INCREMENT_REVIEWS_SQL})
+  WHERE appid IS NOT NULL AND regexp_full_match(recommendationid, '-?[0-9]+')
+    AND try_cast(recommendationid AS BIGINT) IS NOT NULL)
+SELECT {FLAT_FIELDS_SQL} FROM published
+UNION ALL
+SELECT {FLAT_FIELDS_SQL} FROM ({LAST_DELIVERIES_SQL})
+WHERE recommendationid NOT IN (SELECT recommendationid FROM published)
+"""))
+
+
 def _gold(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, GOLD_REVIEWS)
 
