@@ -78,5 +78,6 @@ def backfill_gold(spark: SparkSession, history: DataFrame, documents: DataFrame,
 
     Returns the rows appended; a second run appends none.
     """
+    named = cat.named_games(cat.resolve_documents(documents)).select(GAME_KEY)
     candidates = hist.history_to_gold(selected_history(history, documents))
-    return append_new_reviews(spark, lake, candidates, "backfill")
+    return append_new_reviews(spark, lake, candidates, "backfill", named)

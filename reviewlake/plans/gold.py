@@ -10,12 +10,13 @@ so replays never duplicate a review.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewlake.lake import Lake
 from reviewlake.operators.gold import gold_keys, union_aligned
-from reviewlake.operators.joins import drop_matching
+from reviewlake.operators.joins import drop_matching, keep_matching
 from reviewlake.schemas import GAME_KEY, GOLD_COLUMNS, GOLD_DDL
-from reviewlake.sinks.tables import append_partitioned, path_exists, read_or_empty
+from reviewlake.sinks.tables import append_partitioned, list_children, path_exists, read_or_empty
 
 GOLD_KEY = [GAME_KEY, "review_id"]
 
@@ -28,9 +29,32 @@ def read_gold(spark: SparkSession, lake: Lake) -> DataFrame:
     return appended
 
 
-def append_new_reviews(spark: SparkSession, lake: Lake, candidates: DataFrame, name: str) -> DataFrame:
-    """Appends the candidate rows whose key Gold does not hold; returns exactly the rows appended."""
-    new = drop_matching(candidates.select(*GOLD_COLUMNS), gold_keys(read_gold(spark, lake)), GOLD_KEY)
+def tracked_game_ids(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The games Gold tracks (`appid`).
+
+    The lake's own Gold is partitioned by game, so its games are its folder names
+    and no row is read; a base table from earlier runs is scanned for its keys.
+    """
+    prefix = f"{GAME_KEY}="
+    folders = [(name[len(prefix):],) for name in list_children(spark, lake.gold) if name.startswith(prefix)]
+    games = spark.createDataFrame(folders, f"{GAME_KEY} string")
+    if lake.gold_base and path_exists(spark, lake.gold_base):
+        base = spark.read.schema(GOLD_DDL).parquet(lake.gold_base).select(GAME_KEY).where(F.col(GAME_KEY).isNotNull())
+        games = games.unionByName(base)
+    return games.distinct()
+
+
+def append_new_reviews(spark: SparkSession, lake: Lake, candidates: DataFrame, name: str,
+                       games: DataFrame | None = None) -> DataFrame:
+    """Appends the candidate rows whose key Gold does not hold; returns exactly the rows appended.
+
+    `games`, when given, holds every game of the candidates: Gold is then read for
+    those games only, so a small batch does not scan all of Gold for its keys.
+    """
+    held = gold_keys(read_gold(spark, lake))
+    if games is not None:
+        held = keep_matching(held, games, [GAME_KEY])
+    new = drop_matching(candidates.select(*GOLD_COLUMNS), held, GOLD_KEY)
     stage = lake.staging(name)
     new.write.mode("errorifexists").parquet(stage)
     staged = spark.read.schema(GOLD_DDL).parquet(stage).select(*GOLD_COLUMNS)

@@ -12,16 +12,16 @@ identical reviews, and Gold appends skip keys it holds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.lake import Lake
 from reviewlake.operators import catalog as cat
 from reviewlake.operators import feed
 from reviewlake.operators import topic as tp
-from reviewlake.operators.gold import increment_to_gold, tracked_games
+from reviewlake.operators.gold import increment_to_gold
 from reviewlake.operators.joins import bounded_small_side, keep_matching
-from reviewlake.plans.gold import append_new_reviews, read_gold
+from reviewlake.plans.gold import append_new_reviews, tracked_game_ids
 from reviewlake.schemas import CATALOG_COLUMNS, FEED_PAGES_DDL, FLAT_REVIEW_FIELDS, GAME_KEY
 from reviewlake.sinks.tables import CatalogStore, overwrite_partitioned, path_exists, write_snapshot
 from reviewlake.sources.files import scan_json_text
@@ -81,17 +81,17 @@ def read_silver_increment(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def silver_to_gold(spark: SparkSession, increment: DataFrame, documents: DataFrame, lake: Lake) -> DataFrame:
     """Appends increment reviews of tracked games that Gold lacks, named from the catalog; returns them."""
-    tracked = tracked_games(read_gold(spark, lake)).select(GAME_KEY)
+    tracked = tracked_game_ids(spark, lake)
     rows = keep_matching(increment.withColumn(GAME_KEY, F.col("app_id")), tracked, [GAME_KEY]).drop(GAME_KEY)
     names = cat.resolve_documents(documents).select(GAME_KEY, "name")
     candidates = increment_to_gold(rows, bounded_small_side(names))
-    return append_new_reviews(spark, lake, candidates, "promotion")
+    games = increment.select(F.col("app_id").alias(GAME_KEY)).distinct()
+    return append_new_reviews(spark, lake, candidates, "promotion", games)
 
 
 def tracked_pages(spark: SparkSession, pages: DataFrame, lake: Lake) -> DataFrame:
     """Recorded pages of games that Gold tracks."""
-    tracked = tracked_games(read_gold(spark, lake)).select(GAME_KEY)
-    return keep_matching(pages, tracked, [GAME_KEY])
+    return keep_matching(pages, tracked_game_ids(spark, lake), [GAME_KEY])
 
 
 def store_pages(spark: SparkSession, pages: DataFrame, lake: Lake, run_id: int) -> DataFrame:
@@ -105,9 +105,10 @@ def store_pages(spark: SparkSession, pages: DataFrame, lake: Lake, run_id: int)
 def publish_to_topic_files(spark: SparkSession, increment: DataFrame, lake: Lake, run_id: int) -> DataFrame:
     """Publishes flat reviews as keyed messages to the offline topic; returns the messages.
 
-    Messages are spread over the topic's partitions by their key and get offsets
-    after the partition's last one, and a produce time after every stored
-    message. Publishing the same run again replaces its earlier attempt.
+    Messages are spread over the topic's partitions by their key and get unique
+    offsets after the partition's last one (increasing, not dense), and a produce
+    time after every stored message. Publishing the same run again replaces its
+    earlier attempt.
     """
     encoded = feed.encode_messages(increment)
     existing = read_topic(spark, lake)
@@ -122,11 +123,10 @@ def publish_to_topic_files(spark: SparkSession, increment: DataFrame, lake: Lake
     if last_time is not None:
         produced = F.greatest(produced, F.lit(last_time) + F.expr("INTERVAL 1 SECOND"))
     part = F.pmod(F.xxhash64("key"), F.lit(TOPIC_PARTITIONS)).cast("int")
-    order = Window.partitionBy("partition").orderBy("key", "value")
-    numbered = encoded.withColumn("partition", part).withColumn("n", F.row_number().over(order))
-    messages = numbered.join(tails, "partition", "left").select(
-        "key", "value", F.lit(TOPIC_NAME).alias("topic"), "partition",
-        (F.coalesce(F.col("tail"), F.lit(-1)) + F.col("n")).cast("bigint").alias("offset"),
+    # Offsets only need to be unique and to follow the partition's last one; no sort is needed to number them.
+    offset = F.coalesce(F.col("tail"), F.lit(-1)) + 1 + F.monotonically_increasing_id()
+    messages = encoded.withColumn("partition", part).join(tails, "partition", "left").select(
+        "key", "value", F.lit(TOPIC_NAME).alias("topic"), "partition", offset.cast("bigint").alias("offset"),
         produced.alias("timestamp"))
     messages.write.mode("overwrite").parquet(run_folder)
     return read_topic_files(spark, run_folder).select(*RECORD_COLUMNS)
