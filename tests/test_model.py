@@ -1,4 +1,4 @@
-"""The recommendation model learns a signal from text and counters, judged on held-out rows."""
+"""The recommendation model learns a signal from text and counters, measured on held-out rows."""
 
 from __future__ import annotations
 
