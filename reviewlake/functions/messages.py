@@ -32,6 +32,26 @@ def is_json_object(text: Column | str) -> Column:
     return F.coalesce(F.json_object_keys(_c(text)).isNotNull(), F.lit(False))
 
 
+# Field that holds the text of a record the JSON reader could not parse in full.
+UNPARSED = "_unparsed"
+
+
 def parse_flat_review(text: Column | str) -> Column:
-    """The 20 flat-review fields of a JSON object, by name; a missing field or a value of another type is null."""
-    return F.from_json(_c(text), FLAT_REVIEW_DDL)
+    """The 20 flat-review fields of a JSON object, by name; a missing field or a value of another type is null.
+
+    The struct also has `_unparsed`, the text itself when any part of it failed to
+    parse, and null when the text is one JSON object whose fields all fit.
+    """
+    return F.from_json(_c(text), f"{FLAT_REVIEW_DDL}, {UNPARSED} string", {"columnNameOfCorruptRecord": UNPARSED})
+
+
+def is_parsed_object(text: Column | str, parsed: Column) -> Column:
+    """True if `text` is one JSON object, given its `parse_flat_review` struct.
+
+    A record that parsed in full is an object; only records that failed somewhere
+    (broken, not an object, or a field of another type) are parsed a second time.
+    """
+    t = _c(text)
+    return (F.when(t.isNull(), F.lit(False))
+            .when(parsed.getField(UNPARSED).isNull(), F.lit(True))
+            .otherwise(is_json_object(t)))

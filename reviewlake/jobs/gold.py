@@ -57,7 +57,7 @@ WHERE rank <= 3
 
 # Review keys stored more than once and their distinct versions.
 REPEATED_KEYS_SQL = """
-SELECT appid, review_id, sum(copies) AS n_rows, count(*) AS n_versions, count(*) > 1 AS conflicting
+SELECT appid, review_id, CAST(sum(copies) AS BIGINT) AS n_rows, count(*) AS n_versions, count(*) > 1 AS conflicting
 FROM (SELECT *, count(*) AS copies FROM gold_reviews GROUP BY ALL)
 GROUP BY appid, review_id HAVING sum(copies) >= 2
 """

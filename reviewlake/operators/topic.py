@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.ids import decimal_id, landing_path
-from reviewlake.functions.messages import decoded_text, is_json_object, parse_flat_review
+from reviewlake.functions.messages import decoded_text, is_parsed_object, parse_flat_review
 from reviewlake.functions.time import day_start_of_epoch
 from reviewlake.schemas import FLAT_REVIEW_FIELDS, FLAT_REVIEW_TIME_FIELDS
 
@@ -23,12 +23,15 @@ _REVIEW = "_review"
 
 
 def with_decoded(messages: DataFrame) -> DataFrame:
-    """Adds `_is_object` and `_review` (the parsed 20 fields) to each message."""
-    text = decoded_text("value")
-    return (messages.withColumn("_text", text)
-            .withColumn("_is_object", is_json_object("_text"))
-            .withColumn(_REVIEW, parse_flat_review("_text"))
-            .drop("_text"))
+    """Adds `_is_object` and `_review` (the parsed 20 fields) to each message.
+
+    The JSON is parsed once per message: the parsed rows come out of a generator,
+    and filters on generated columns stay above it instead of being pushed down
+    with a second copy of the parse.
+    """
+    parsed = messages.withColumn("_text", decoded_text("value")).withColumn(_REVIEW, parse_flat_review("_text"))
+    once = parsed.select(F.inline(F.array(F.struct(*[F.col(c) for c in parsed.columns]))))
+    return once.withColumn("_is_object", is_parsed_object("_text", F.col(_REVIEW))).drop("_text")
 
 
 def _review_fields() -> list[Column]:
