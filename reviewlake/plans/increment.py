@@ -47,7 +47,8 @@ def read_topic(spark: SparkSession, lake: Lake) -> DataFrame:
     if not paths:
         return spark.createDataFrame([], "key binary, value binary, topic string, partition int, offset bigint, "
                                          "timestamp timestamp")
-    return read_topic_files(spark, *paths)
+    frames = [read_topic_files(spark, path) for path in paths]
+    return frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
 
 
 def bronze_to_silver(spark: SparkSession, messages: DataFrame, lake: Lake) -> DataFrame | None:

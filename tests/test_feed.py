@@ -105,3 +105,25 @@ def test_live_walk_follows_cursors_and_stops():
     assert [(n, c) for n, c, _ in walked] == [(1, "*"), (2, "a"), (3, "b")]
     stopped = list(walk_game("10", 13, lambda appid, cursor: answers[cursor]))
     assert [n for n, _, _ in stopped] == [1, 2]
+
+
+class _MadeUpFeed:
+    """A made-up feed for the test: per game, a chain of pages keyed by the cursor sent."""
+
+    def __init__(self, answers):
+        self.answers = answers
+
+    def __call__(self, appid, cursor):
+        return self.answers.get((appid, cursor), json.dumps({"success": 2}))
+
+
+def test_fetch_pages_walks_games_in_parallel(spark):
+    from reviewlake.sources.feed import fetch_pages
+
+    answers = {("10", "*"): body(["15", "14"], "a+b"), ("10", "a+b"): body(["13", "9"], "c"),
+               ("20", "*"): body(["30"], ""), ("30", "*"): body(["5"], "x")}
+    games = spark.createDataFrame([("10", 10), ("20", None), ("30", 7), ("40", 0)], "appid string, mark bigint")
+    pages = fetch_pages(games, _MadeUpFeed(answers), run_id=3, tasks=3).collect()
+    walked = sorted((p.appid, p.page_no, p.cursor_sent) for p in pages)
+    assert walked == [("10", 1, "*"), ("10", 2, "a+b"), ("20", 1, "*"), ("30", 1, "*"), ("40", 1, "*")]
+    assert {p.run_id for p in pages} == {3}

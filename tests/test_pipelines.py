@@ -96,3 +96,21 @@ def test_conflict_report_is_empty_after_our_appends(spark, small_tables):
     backfill.backfill_gold(spark, read_table(spark, small_tables, "review_history"),
                            read_table(spark, small_tables, "game_catalog"), lake)
     assert gd.gold_key_conflicts(read_gold(spark, lake)).count() == 0
+
+
+def test_publishing_a_run_again_replaces_it(spark, small_tables):
+    lake = Lake.fresh(spark, "test-republish", gold_base=table_path(small_tables, "gold_reviews"),
+                      topic_base=table_path(small_tables, "topic_messages"))
+    pages = increment.tracked_pages(spark, read_table(spark, small_tables, "feed_pages"), lake)
+    marks = read_table(spark, small_tables, "game_catalog").groupBy("appid").agg(
+        F.max("last_review_retrieved").alias("mark"))
+    from reviewlake.operators import feed
+    reviews = feed.extract_increment(pages, marks)
+    first = increment.publish_to_topic_files(spark, reviews, lake, run_id=7).collect()
+    again = increment.publish_to_topic_files(spark, reviews, lake, run_id=7).collect()
+    assert len(first) == len(again) == reviews.count()
+    base = read_table(spark, small_tables, "topic_messages")
+    tails = {r.partition: r.tail for r in base.groupBy("partition").agg(F.max("offset").alias("tail")).collect()}
+    assert all(m.offset > tails.get(m.partition, -1) for m in again)
+    assert len({(m.partition, m.offset) for m in again}) == len(again)
+    assert increment.read_topic(spark, lake).count() == base.count() + len(again)
