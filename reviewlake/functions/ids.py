@@ -26,8 +26,9 @@ def decimal_id(col: Column | str) -> Column:
 
 def key_from_path(col: Column | str, key: str) -> Column:
     """The value of a `key=value` folder in a partitioned path, as text; null if absent or the null folder."""
-    value = F.regexp_extract(_c(col), f"(^|/){key}=([^/]+)", 2)
-    return F.when((value != "") & (value != NULL_PARTITION), value)
+    path, folder = _c(col), f"(^|/){key}=([^/]*)"
+    value = F.regexp_extract(path, folder, 2)
+    return F.when(path.rlike(folder) & (value != NULL_PARTITION), value)
 
 
 def landing_path(topic: Column | str, review_id: Column | str) -> Column:

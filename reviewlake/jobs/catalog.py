@@ -17,12 +17,13 @@ from reviewlake.sources.tables import (GAME_CATALOG, GOLD_REVIEWS, PROCESSED_PAT
 # Data files of the Silver listing: game, layer, time and size taken from the listing alone.
 SILVER_DATA_FILES_SQL = """
 SELECT path,
-       CASE WHEN regexp_extract(path, '(^|/)app_id=([^/]+)', 2) IN ('', '__HIVE_DEFAULT_PARTITION__') THEN NULL
-            ELSE regexp_extract(path, '(^|/)app_id=([^/]+)', 2) END AS appid,
+       CASE WHEN NOT regexp_matches(path, '(^|/)app_id=')
+              OR regexp_extract(path, '(^|/)app_id=([^/]*)', 2) = '__HIVE_DEFAULT_PARTITION__' THEN NULL
+            ELSE regexp_extract(path, '(^|/)app_id=([^/]*)', 2) END AS appid,
        nullif(regexp_extract(path, '([^/]+)/app_id=[^/]*/', 1), '') AS layer,
        modificationTime AS last_modified, length AS size
 FROM silver_files
-WHERE contains(path, 'app_id=') AND suffix(path, '.parquet')
+WHERE regexp_matches(path, '(^|/)app_id=') AND suffix(path, '.parquet')
 """
 
 # Games with Gold rows, with their row counts.

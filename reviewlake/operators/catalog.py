@@ -28,7 +28,7 @@ def file_inventory(listing: DataFrame, key: str = "app_id") -> DataFrame:
     _SUCCESS do not. The game id stays text, and the null folder gives null.
     """
     path = F.col("path")
-    files = listing.where(path.contains(f"{key}=") & path.endswith(".parquet"))
+    files = listing.where(path.rlike(f"(^|/){key}=") & path.endswith(".parquet"))
     layer = F.regexp_extract(path, f"([^/]+)/{key}=[^/]*/", 1)
     return files.select(
         "path", key_from_path(path, key).alias(GAME_KEY), F.when(layer != "", layer).alias("layer"),

@@ -60,8 +60,9 @@ def test_decimal_ids_compare_as_numbers(spark):
 def test_key_from_path(spark):
     paths = [("s3a://silver/reviews/history/app_id=4000010/part-0.parquet",),
              ("s3a://silver/reviews/history/app_id=__HIVE_DEFAULT_PARTITION__/part-0.parquet",),
-             ("s3a://silver/reviews/history/_SUCCESS",)]
-    assert _one(spark, paths, "p string", key_from_path("p", "app_id")) == ["4000010", None, None]
+             ("s3a://silver/reviews/history/_SUCCESS",), ("s3a://silver/reviews/history/app_id=/part-0.parquet",),
+             ("s3a://silver/reviews/history/xapp_id=5/part-0.parquet",)]
+    assert _one(spark, paths, "p string", key_from_path("p", "app_id")) == ["4000010", None, None, "", None]
 
 
 def test_landing_path(spark):
