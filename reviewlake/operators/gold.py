@@ -46,11 +46,20 @@ def increment_to_gold(increment: DataFrame, names: DataFrame) -> DataFrame:
     return named.select(*GOLD_COLUMNS)
 
 
+GOLD_FEED_COLUMNS = ("recommendationid", "language", "steamid", "playtime_last_two_weeks", "num_games_owned",
+                     "playtime_forever", "review", "votes_up", "votes_funny", "timestamp_created")
+
+
 def project_gold_feed(increment: DataFrame) -> DataFrame:
-    """Silver increment rows cut to the eleven columns feed rows have in Gold."""
-    return increment.select(
-        F.col("app_id").alias(GAME_KEY), "recommendationid", "language", "steamid", "playtime_last_two_weeks",
-        "num_games_owned", "playtime_forever", "review", "votes_up", "votes_funny", "timestamp_created")
+    """Silver increment rows cut to the eleven columns feed rows have in Gold.
+
+    Rows that lack some of those columns (the narrow Silver shape has no
+    `playtime_last_two_weeks` or `votes_funny`) pass with all their own columns,
+    the game key renamed, instead of failing.
+    """
+    if all(c in increment.columns for c in GOLD_FEED_COLUMNS):
+        return increment.select(F.col("app_id").alias(GAME_KEY), *GOLD_FEED_COLUMNS)
+    return increment.select(F.col("app_id").alias(GAME_KEY), *[c for c in increment.columns if c != "app_id"])
 
 
 def project_silver_narrow(increment: DataFrame) -> DataFrame:

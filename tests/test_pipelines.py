@@ -114,3 +114,15 @@ def test_publishing_a_run_again_replaces_it(spark, small_tables):
     assert all(m.offset > tails.get(m.partition, -1) for m in again)
     assert len({(m.partition, m.offset) for m in again}) == len(again)
     assert increment.read_topic(spark, lake).count() == base.count() + len(again)
+
+
+def test_dedup_merges_times_of_day_and_keeps_edits(spark):
+    from tests.test_properties import HISTORY_DDL
+
+    base = (1, 10, "Game", 5, "english", "text", 1609459200, 1609459300, "True", 1, 0, 0.5, 0, "True", "False",
+            "False", "7", 1, 1, 1.0, 0.0, 1.0, None)
+    same_day = base[:7] + (1609459300 + 3600,) + base[8:]
+    same_day = (2,) + same_day[1:]
+    edited = (3,) + base[1:9] + (4,) + base[10:]
+    rows = hist.dedup_rows(spark.createDataFrame([base, same_day, edited], HISTORY_DDL)).collect()
+    assert sorted(r.votes_helpful for r in rows) == [1, 4]

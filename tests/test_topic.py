@@ -75,3 +75,13 @@ def test_encoded_messages_decode_back_exactly(spark):
                                                  F.current_timestamp().alias("timestamp")))
     assert sorted(again.select(*FLAT_REVIEW_FIELDS).collect()) == sorted(decoded.collect())
     assert sorted(r.key for r in encoded.collect()) == [b"13", b"14"]
+
+
+def test_narrow_rows_pass_the_gold_feed_projection_whole(spark):
+    from reviewlake.operators import gold
+
+    rows = [message(review("21")), message(review("22"))]
+    narrow = gold.project_silver_narrow(topic.clean_increment(spark.createDataFrame(rows, DDL)))
+    projected = gold.project_gold_feed(narrow)
+    assert projected.columns == ["appid", *[c for c in narrow.columns if c != "app_id"]]
+    assert projected.count() == 2
