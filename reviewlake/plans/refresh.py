@@ -2,13 +2,15 @@
 
 extract   publish the new reviews of tracked games to the topic, raise marks
 land      stream every topic source into Bronze until drained (checkpointed)
-clean     the landed messages into the Silver increment (last delivery wins)
+clean     the messages landed since the last refresh into the Silver increment
+          (last delivery wins), so a run's work grows with what is new
 promote   the increment of tracked games into Gold, once per review
 
 Every step is safe to repeat: extraction is recorded per run, landing resumes
 from its checkpoints, cleaning is a pure function of what has landed, and
-promotion skips reviews Gold holds. A run that stops anywhere and runs again
-leaves Gold as one uninterrupted run does.
+promotion skips reviews Gold holds. Landed micro-batches are recorded as
+cleaned only after their reviews are promoted. A run that stops anywhere and
+runs again leaves Gold as one uninterrupted run does.
 """
 
 from __future__ import annotations
@@ -19,7 +21,8 @@ from pyspark.sql import functions as F
 from reviewlake.lake import Lake
 from reviewlake.plans import increment
 from reviewlake.schemas import GOLD_DDL
-from reviewlake.sinks.tables import path_exists
+from reviewlake.operators.joins import bounded_small_side
+from reviewlake.sinks.tables import path_exists, read_or_empty
 from reviewlake.sources.topic import topic_file_stream
 from reviewlake.streaming.jobs import land_topic
 
@@ -45,10 +48,24 @@ def land_all(spark: SparkSession, lake: Lake) -> None:
         query.awaitTermination()
 
 
-def landed_messages(spark: SparkSession, lake: Lake) -> DataFrame:
+LANDED_DDL = ("recommendationid string, appid string, payload string, partition int, offset bigint, "
+              "timestamp timestamp, source int, batch bigint")
+CLEANED_DDL = "source int, batch bigint"
+
+
+def _cleaned_record(lake: Lake) -> str:
+    return lake.report("cleaned_batches")
+
+
+def fresh_landings(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Landed rows of the micro-batches no refresh has cleaned yet."""
+    landed = spark.read.schema(LANDED_DDL).parquet(lake.landing)
+    done = read_or_empty(spark, _cleaned_record(lake), CLEANED_DDL)
+    return landed.join(bounded_small_side(done), ["source", "batch"], "left_anti")
+
+
+def landed_messages(landed: DataFrame) -> DataFrame:
     """Landed payloads as topic messages again (value, topic, partition, offset, produce time)."""
-    landed = spark.read.schema("recommendationid string, appid string, payload string, partition int, "
-                               "offset bigint, timestamp timestamp").parquet(lake.landing)
     return landed.select(F.lit(None).cast("binary").alias("key"), F.col("payload").cast("binary").alias("value"),
                          F.lit(increment.TOPIC_NAME).alias("topic"), "partition", "offset", "timestamp")
 
@@ -60,7 +77,12 @@ def scheduled_refresh(spark: SparkSession, pages: DataFrame, documents: DataFram
     land_all(spark, lake)
     if not path_exists(spark, lake.landing):
         return spark.createDataFrame([], GOLD_DDL)
-    silver = increment.bronze_to_silver(spark, landed_messages(spark, lake), lake)
-    if silver is None:
-        return spark.createDataFrame([], GOLD_DDL)
-    return increment.silver_to_gold(spark, silver, documents, lake)
+    fresh = fresh_landings(spark, lake)
+    # Bounded by the micro-batches of one run: the batches this refresh cleans.
+    batches = [(r.source, r.batch) for r in fresh.select("source", "batch").distinct().collect()]
+    silver = increment.bronze_to_silver(spark, landed_messages(fresh), lake) if batches else None
+    appended = (increment.silver_to_gold(spark, silver, documents, lake) if silver is not None
+                else spark.createDataFrame([], GOLD_DDL))
+    if batches:
+        spark.createDataFrame(batches, CLEANED_DDL).write.mode("append").parquet(_cleaned_record(lake))
+    return appended
