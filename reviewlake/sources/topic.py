@@ -16,8 +16,13 @@ RECORD_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp")
 
 
 def read_topic_files(spark: SparkSession, *paths: str) -> DataFrame:
-    """All messages stored in topic folders or files, as a batch."""
-    return spark.read.schema(TOPIC_RECORD_DDL).parquet(*paths).select(*RECORD_COLUMNS)
+    """All messages stored in topic folders or files, as a batch.
+
+    A topic folder is a set of message files in any sub-folders; folder names
+    carry no data, so they are not read as partition columns.
+    """
+    return (spark.read.schema(TOPIC_RECORD_DDL).option("recursiveFileLookup", "true").parquet(*paths)
+            .select(*RECORD_COLUMNS))
 
 
 def topic_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,

@@ -126,3 +126,29 @@ def test_dedup_merges_times_of_day_and_keeps_edits(spark):
     edited = (3,) + base[1:9] + (4,) + base[10:]
     rows = hist.dedup_rows(spark.createDataFrame([base, same_day, edited], HISTORY_DDL)).collect()
     assert sorted(r.votes_helpful for r in rows) == [1, 4]
+
+
+def test_second_refresh_cleans_only_new_messages(spark, small_tables):
+    import datetime as dt
+    import json
+
+    from reviewlake.schemas import FLAT_REVIEW_FIELDS
+
+    lake = Lake.fresh(spark, "test-refresh-twice", gold_base=table_path(small_tables, "gold_reviews"),
+                      topic_base=table_path(small_tables, "topic_messages"))
+    pages = read_table(spark, small_tables, "feed_pages")
+    documents = read_table(spark, small_tables, "game_catalog")
+    first = refresh.scheduled_refresh(spark, pages, documents, lake, run_id=1).count()
+    game = read_table(spark, small_tables, "gold_reviews").select("appid").first()[0]
+    # a made-up review for the test, delivered after the first refresh
+    review = {name: None for name in FLAT_REVIEW_FIELDS}
+    review.update({"appid": game, "recommendationid": "999999999999", "review": "new", "voted_up": True,
+                   "timestamp_created": 1625097600})
+    message = (None, json.dumps(review).encode(), "game_reviews", 0, 10 ** 12,
+               dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc))
+    spark.createDataFrame([message], "key binary, value binary, topic string, partition int, offset bigint, "
+                                     "timestamp timestamp").write.parquet(f"{lake.topic}/late")
+    second = refresh.scheduled_refresh(spark, pages, documents, lake, run_id=2).collect()
+    assert first > 0
+    assert [(r.appid, r.review_id, r.review) for r in second] == [(game, 999999999999, "new")]
+    assert refresh.scheduled_refresh(spark, pages, documents, lake, run_id=3).count() == 0
