@@ -36,17 +36,6 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(p))
 
 
-def move_file(spark: SparkSession, source: str, target_folder: str) -> bool:
-    """Moves one file into a folder (creating it); False if the source no longer exists."""
-    fs, src = _fs(spark, source)
-    if not fs.exists(src):
-        return False
-    _, folder = _fs(spark, target_folder)
-    fs.mkdirs(folder)
-    jvm = spark.sparkContext._jvm
-    return bool(fs.rename(src, jvm.org.apache.hadoop.fs.Path(folder, src.getName())))
-
-
 def overwrite_partitioned(df: DataFrame, path: str, key: str) -> None:
     """Replaces the whole table at `path`, partitioned by `key`."""
     df.hint("rebalance", key).write.partitionBy(key).mode("overwrite").parquet(path)

@@ -73,3 +73,16 @@ def test_file_listing_reads_no_contents(spark):
         out.write(b"12345")
     rows = list_files(spark, folder, "*.parquet").collect()
     assert len(rows) == 1 and rows[0].length == 5 and rows[0].path.endswith("app_id=10/part-0.parquet")
+
+
+def test_partitioned_scan_keeps_game_ids_as_text(spark):
+    from reviewlake.sources.files import scan_partitions
+
+    root = os.path.join(tempfile.mkdtemp(prefix="parts-"), "gold")
+    rows = [("0010", 1), ("10", 2), ("20", 3)]
+    spark.createDataFrame(rows, "appid string, review_id bigint").write.partitionBy("appid").parquet(root)
+    everything = scan_partitions(spark, root, "review_id bigint, appid string")
+    assert sorted((r.appid, r.review_id) for r in everything.collect()) == [("0010", 1), ("10", 2), ("20", 3)]
+    keys = spark.createDataFrame([("10",)], "appid string")
+    some = scan_partitions(spark, root, "review_id bigint, appid string", "appid", keys)
+    assert [(r.appid, r.review_id) for r in some.collect()] == [("10", 2)]
