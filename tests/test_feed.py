@@ -127,3 +127,23 @@ def test_fetch_pages_walks_games_in_parallel(spark):
     walked = sorted((p.appid, p.page_no, p.cursor_sent) for p in pages)
     assert walked == [("10", 1, "*"), ("10", 2, "a+b"), ("20", 1, "*"), ("30", 1, "*"), ("40", 1, "*")]
     assert {p.run_id for p in pages} == {3}
+
+
+def test_http_feed_requests_one_page(monkeypatch):
+    import contextlib
+    import io
+
+    from reviewlake.sources import feed as live
+
+    seen = []
+
+    def answer(address, timeout):
+        seen.append(address)
+        # a made-up response for the test; no request leaves the machine
+        return contextlib.closing(io.BytesIO(body(["7"], "").encode("utf-8")))
+
+    monkeypatch.setattr(live.urllib.request, "urlopen", answer)
+    page = live.HttpFeed()("4000010", "AoJ+x/y=")
+    assert json.loads(page)["reviews"][0]["recommendationid"] == "7"
+    assert seen == ["https://store.steampowered.com/appreviews/4000010?json=1&num_per_page=100&filter=recent"
+                    "&cursor=AoJ%2Bx/y="]
