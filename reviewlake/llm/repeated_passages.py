@@ -13,7 +13,6 @@ after equally many bytes, so two ranks decide, and only the sample is kept ranke
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,12 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.llm.shared_keys import shared_refs
-from reviewlake.llm.stored import stored
-from reviewlake.llm.text_arrays import mix, winnow_windows
+from reviewlake.llm.stored import discard, stored
+from reviewlake.llm.text_arrays import hash_spans, mix, winnow_windows
 from reviewlake.shipping import ship_by_value
 
 LENGTH = 50
-GRAM = 10
+# Bytes of the run that a string chooses: long enough that unrelated texts seldom share one. Results don't depend on it.
+GRAM = 22
 # Suffixes that are sorted at a time.
 BUCKET_SUFFIXES = 2_000_000
 # Of every 3 positions the first 2 are ranked. STEPS[r][s]: bytes after which suffixes at places r and s modulo 3 both meet one.
@@ -105,6 +105,14 @@ def _tied(ordered: np.ndarray) -> np.ndarray:
 _REF = np.dtype([("doc", "<i8"), ("at", "<u4")])
 
 
+def _copies(documents: DataFrame) -> DataFrame:
+    """(doc_id, size): the documents whose whole text an earlier one has."""
+    texts = documents.where("text is not null").select("doc_id", F.md5(F.col("text").cast("binary")).alias("text"),
+                                                       F.octet_length("text").cast("long").alias("size"))
+    first = texts.groupBy("text").agg(F.min("doc_id").alias("first"))
+    return texts.join(first, "text").where("doc_id > first").select("doc_id", "size").distinct()
+
+
 def _repeating(documents: DataFrame, length: int) -> DataFrame:
     """(doc_id, text, runs): the documents with chosen runs that occur elsewhere, and the offsets of those runs."""
     window = length - GRAM + 1
@@ -127,9 +135,8 @@ def _repeating(documents: DataFrame, length: int) -> DataFrame:
         offsets = pa.array([*first, len(refs)], pa.int32())
         return pa.table({"doc_id": ids, "runs": pa.ListArray.from_arrays(offsets, pa.array(refs["at"].astype(np.int64)))})
 
-    known = documents.where("doc_id is not null").select("doc_id", "text")
-    runs = shared_refs(known, emit, _REF, finish, "doc_id long, runs array<long>")
-    return known.join(runs.groupBy("doc_id").agg(F.flatten(F.collect_list("runs")).alias("runs")), "doc_id")
+    runs = stored(shared_refs(documents, emit, _REF, finish, "doc_id long, runs array<long>"), "runs")
+    return documents.join(runs.groupBy("doc_id").agg(F.flatten(F.collect_list("runs")).alias("runs")), "doc_id")
 
 
 def _contexts(live: DataFrame, length: int, whole: bool) -> DataFrame:
@@ -144,10 +151,10 @@ def _contexts(live: DataFrame, length: int, whole: bool) -> DataFrame:
                 hashes, at, first = winnow_windows(data, GRAM, window)
                 last = np.append(first[1:], len(data) - length + 1)
                 chosen = np.flatnonzero(np.isin(at, runs))
-                spans = [data[first[i]:last[i] + length - 1] for i in chosen]
-                context = pa.array([hash_bytes(s) for s in spans], pa.int64())
+                begin, end = first[chosen], last[chosen] + length - 1
+                context = pa.array(hash_spans(data, begin, end).view(np.int64))
                 ids = pa.array(np.full(len(chosen), doc))
-                columns = ([pa.array(hashes[chosen].view(np.int64)), context, ids, pa.array(spans, pa.binary())] if whole else
+                columns = ([pa.array(hashes[chosen].view(np.int64)), context, ids, pa.array([data[a:b] for a, b in zip(begin, end)], pa.binary())] if whole else
                            [context, ids, pa.array(first[chosen]), pa.array((last - first)[chosen])])
                 yield pa.record_batch(columns, names=names)
 
@@ -155,11 +162,6 @@ def _contexts(live: DataFrame, length: int, whole: bool) -> DataFrame:
                            "context long, doc_id long, first long, n long")
 
 
-def hash_bytes(data: bytes) -> int:
-    """A signed 64-bit hash of a byte string."""
-    return int.from_bytes(hashlib.blake2b(data, digest_size=8).digest(), "little", signed=True)
-
-
 def removed_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """(doc_id, kept, n_removed, n_spans) for every document that loses bytes.
 
@@ -167,7 +169,11 @@ def removed_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     runs. Null and short texts lose nothing. Rows without a doc_id keep their text
     and take it from nobody. Rows of equal doc_id do not take from each other.
     """
-    live = stored(_repeating(documents, length), "repeating")
+    known = documents.where("doc_id is not null").select("doc_id", "text")
+    copies = stored(_copies(known), "copies")
+    texts = stored(known.join(copies, "doc_id", "left_anti").where(F.octet_length("text") >= length), "texts")
+    live = stored(_repeating(texts, length), "repeating")
+    discard(texts)
     # Most repeated runs have equal surroundings everywhere; each distinct one is sorted once, for its first document.
     distinct = _contexts(live, length, True).groupBy("run", "context").agg(
         F.min("doc_id").alias("doc_id"), F.first("bytes").alias("bytes"))
@@ -191,11 +197,11 @@ def removed_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
                 own[i] = np.packbits(part).tobytes() if part.any() else b""
         return pa.table({"context": rows["context"], "owner": rows["doc_id"], "own": pa.array(own, pa.binary())})
 
-    owners = (distinct.groupBy(F.pmod("run", F.lit(parts)).alias("part")).applyInArrow(
-        sort_part, "context long, owner long, own binary"))
+    owners = stored(distinct.groupBy(F.pmod("run", F.lit(parts)).alias("part")).applyInArrow(
+        sort_part, "context long, owner long, own binary"), "owners")
     spots = _contexts(live, length, False).join(owners, "context").where("doc_id > owner or length(own) > 0")
-    marks = spots.groupBy("doc_id").agg(F.collect_list(F.struct(
-        "first", "n", F.when(F.col("doc_id") > F.col("owner"), None).otherwise(F.col("own")).alias("own"))).alias("marks"))
+    marks = stored(spots.groupBy("doc_id").agg(F.collect_list(F.struct(
+        "first", "n", F.when(F.col("doc_id") > F.col("owner"), None).otherwise(F.col("own")).alias("own"))).alias("marks")), "marks")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -214,8 +220,10 @@ def removed_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
             yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.binary(), pa.int64(), pa.int64()))],
                                   names=["doc_id", "kept", "n_removed", "n_spans"])
 
-    return live.select("doc_id", "text").join(marks, "doc_id").mapInArrow(
+    partly = live.select("doc_id", "text").join(marks, "doc_id").mapInArrow(
         cut, "doc_id long, kept binary, n_removed long, n_spans long")
+    return partly.union(copies.where(F.col("size") >= length).select(
+        "doc_id", F.lit(b"").alias("kept"), F.col("size").alias("n_removed"), F.lit(1).cast("long").alias("n_spans")))
 
 
 def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:

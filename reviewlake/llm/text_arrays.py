@@ -78,6 +78,23 @@ def _hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix(out)
 
 
+def hash_spans(text: bytes, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of the byte spans [begin, end) of one text; spans ascend, may overlap and are shorter than a segment."""
+    out = np.empty(len(begin), np.uint64)
+    power, inverse = _power_table(_BASE), _power_table(pow(_BASE, -1, 1 << 64))
+    at = 0
+    while at < len(begin):
+        origin = int(begin[at])
+        upto = int(np.searchsorted(end, origin + SEGMENT_BYTES, "right"))
+        part = np.frombuffer(text, np.uint8, int(end[upto - 1]) - origin, origin)
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(power[:len(part)] * (part + np.uint64(1)), out=sums[1:])
+        first, last = begin[at:upto] - origin, end[at:upto] - origin
+        out[at:upto] = mix((sums[last] - sums[first]) * inverse[first] + last.astype(np.uint64) - first.astype(np.uint64))
+        at = upto
+    return out
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and the first word of each text (one more entry than texts)."""
     gap = np.ones(len(data) + 2, bool)
