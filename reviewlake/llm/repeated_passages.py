@@ -6,9 +6,10 @@ bytes chooses one short run in it by content (see `winnow`), equal strings choos
 equal runs, and runs that occur once in the corpus are left out.
 
 The rest is sorted in parts that share their run. Within a part, one bucket of
-suffixes at a time is ordered by its first bytes. Long ties are resolved by ranks of
-a sample of positions, a difference cover: any two suffixes reach a sampled position
-after equally many bytes, so two ranks decide, and only the sample is kept ranked.
+suffixes at a time is ordered by its first bytes. Long ties are resolved by a sample
+of positions, a difference cover, whose strings are numbered before: any two suffixes
+reach a sampled position after equally many bytes, so their two numbers decide. Only
+equality counts here, so equal strings have equal numbers, in no particular order.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ LENGTH = 50
 GRAM = 22
 # Suffixes that are sorted at a time.
 BUCKET_SUFFIXES = 2_000_000
-# Of every 3 positions the first 2 are ranked. STEPS[r][s]: bytes after which suffixes at places r and s modulo 3 both meet one.
+# Of every 3 positions the first 2 are numbered. STEPS[r][s]: bytes after which suffixes at places r and s modulo 3 both meet one.
 PERIOD, COVER = 3, (0, 1)
 STEPS = [[next(d for d in range(PERIOD) if (r + d) % PERIOD in COVER and (s + d) % PERIOD in COVER) for s in range(PERIOD)]
          for r in range(PERIOD)]
@@ -45,22 +46,22 @@ def _eight(text: np.ndarray) -> np.ndarray:
     return out
 
 
-def _ranks(high: np.ndarray, low: np.ndarray) -> np.ndarray:
-    """Dense ranks of the pairs (high, low)."""
-    order = np.lexsort((low, high))
-    new = np.zeros(len(order), np.int64)
-    new[1:] = np.cumsum((high[order][1:] != high[order][:-1]) | (low[order][1:] != low[order][:-1]))
-    out = np.empty(len(order), np.int64)
-    out[order] = new
-    return out
+def _numbers(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that brings equal pairs (high, low) together, where each pair's run begins, and the rows' pair numbers."""
+    pair = mix(mix(high.astype(np.uint64)) + low.astype(np.uint64))
+    order = np.argsort(pair)
+    ordered = pair[order]
+    new = np.ones(len(order), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    number = np.empty(len(order), np.int64)
+    number[order] = np.cumsum(new) - 1
+    return order, np.flatnonzero(new), number
 
 
 def _least_by(high: np.ndarray, low: np.ndarray, value: np.ndarray) -> np.ndarray:
     """For every row the smallest value among rows with the same pair."""
-    group = _ranks(high, low)
-    least = np.full(group.max() + 1 if len(group) else 0, np.iinfo(np.int64).max)
-    np.minimum.at(least, group, value)
-    return least[group]
+    order, begins, number = _numbers(high, low)
+    return np.minimum.reduceat(value[order], begins)[number]
 
 
 def earliest_owner(text: np.ndarray, starts: np.ndarray, owner: np.ndarray, length: int) -> np.ndarray:
@@ -68,10 +69,10 @@ def earliest_owner(text: np.ndarray, starts: np.ndarray, owner: np.ndarray, leng
     eight = _eight(text)
     sampled = np.flatnonzero(np.isin(np.arange(len(text)) % PERIOD, COVER) & (np.arange(len(text)) + length - PERIOD < len(text)))
     rank = np.zeros(len(text), np.int64)
-    depth = length - PERIOD + 1  # the ranks of the sample compare so many bytes
+    depth = length - PERIOD + 1  # so many bytes are equal where numbers are
     named = eight[sampled]
     for at in [*range(8, depth - 8, 8), depth - 8]:
-        named = _ranks(named, eight[sampled + at])
+        named = _numbers(named, eight[sampled + at])[2]
     rank[sampled] = named
     out = owner.copy()
     by_head = np.argsort(eight[starts], kind="stable")
@@ -209,11 +210,16 @@ def removed_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
             for doc, text, spots in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "marks"))):
                 data = np.frombuffer(text.encode(), np.uint8)
                 edge = np.zeros(len(data) + 1, np.int64)
+                whole = [(spot["first"], spot["first"] + spot["n"] - 1 + length) for spot in spots if spot["own"] is None]
+                begins = [a for a, _ in whole]
+                ends = [b for _, b in whole]
                 for spot in spots:
-                    first, n, own = spot["first"], spot["n"], spot["own"]
-                    at = first + (np.arange(n) if own is None else np.flatnonzero(np.unpackbits(np.frombuffer(own, np.uint8), count=n)))
-                    edge[at] += 1
-                    edge[at + length] -= 1
+                    if spot["own"] is not None:
+                        at = spot["first"] + np.flatnonzero(np.unpackbits(np.frombuffer(spot["own"], np.uint8), count=spot["n"]))
+                        begins += at.tolist()
+                        ends += (at + length).tolist()
+                np.add.at(edge, np.array(begins, np.int64), 1)
+                np.subtract.at(edge, np.array(ends, np.int64), 1)
                 gone = np.cumsum(edge[:-1]) > 0
                 spans = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
                 rows.append((doc, data[~gone].tobytes(), int(gone.sum()), spans))
