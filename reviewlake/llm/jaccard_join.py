@@ -70,7 +70,7 @@ def shingle_table(documents: DataFrame, percent: int = 80, size: int = 5) -> Dat
                         ("shingles", pa.list_(pa.int64()))])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, 1000) for b in batches for at in range(0, len(b), 1000)):
             sizes, same, kept = [], [], []
             for shared, s in zip(batch.column("shared").fill_null(0).to_pylist(),
                                  shingle_sets(batch.column("text"), size)):
@@ -99,11 +99,13 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
             .select("e.h", "id", "n", (F.col("i") + F.col("alone")).alias("at")))
 
 
-def _may_link(percent: int) -> Column:
-    """Length and positional filter of a pair (a, b) that shares a shingle at these places."""
-    need = f"{percent} * (a.n + b.n) <= {100 + percent} * "
-    return F.expr(f"100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n) and {need}"
-                  "(least(a.at, b.at) + least(a.n - a.at, b.n - b.at))")
+def _may_link(percent: int, common: str, a_at: str, b_at: str) -> Column:
+    """Length and positional filter of pairs of sets with sizes a_n and b_n.
+
+    `common` bounds the shared shingles up to and with the places a_at and b_at; after them the shorter rest bounds them.
+    """
+    return F.expr(f"100 * least(a_n, b_n) >= {percent} * greatest(a_n, b_n) and {percent} * (a_n + b_n) <= "
+                  f"{100 + percent} * ({common} + least(a_n - {a_at} - 1, b_n - {b_at} - 1))")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -149,8 +151,16 @@ def jaccard_groups(documents: DataFrame, percent: int = 80, size: int = 5) -> Da
         else:
             rest = placed.join(open_lists.select("h"), "h", "left_semi")
             both = rest.alias("a").join(rest.alias("b"), "h")
-        pairs = (both.where("a.component != b.component").where(_may_link(percent))
-                 .select(F.greatest("a.id", "b.id").alias("a"), F.least("a.id", "b.id").alias("b")).distinct())
+        crossing = both.where("a.component != b.component").select(
+            F.col("a.id").alias("a"), F.col("a.n").alias("a_n"), F.col("a.at").alias("a_at"),
+            F.col("b.id").alias("b"), F.col("b.n").alias("b_n"), F.col("b.at").alias("b_at"))
+        if turn < LEADER_ROUNDS:
+            pairs = (crossing.where(_may_link(percent, "least(a_at, b_at) + 1", "a_at", "b_at"))
+                     .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+        else:  # every shared prefix shingle of a pair is here, so their number is exact
+            pairs = (crossing.where("a > b").groupBy("a", "b", "a_n", "b_n")
+                     .agg(F.count("*").alias("common"), F.max("a_at").alias("a_at"), F.max("b_at").alias("b_at"))
+                     .where(_may_link(percent, "common", "a_at", "b_at")).select("a", "b"))
         new = stored(_verified(pairs, sets, percent), "links")
         found = new if found is None else found.union(new)
         if turn < LEADER_ROUNDS:

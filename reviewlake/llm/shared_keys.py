@@ -55,7 +55,7 @@ def shared_refs(df: DataFrame, emit: Callable[[pa.RecordBatch], tuple[np.ndarray
     key occurred; `finish` gets the shared ones of one key bucket at a time, in
     parts, and returns rows of `schema`.
     """
-    buckets = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
