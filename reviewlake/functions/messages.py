@@ -27,31 +27,32 @@ def decoded_text(value: Column | str) -> Column:
     return F.when(F.is_valid_utf8(raw), strip_bom(raw))
 
 
-def is_json_object(text: Column | str) -> Column:
-    """True if the text is one JSON object (not an array, a scalar or broken JSON)."""
-    return F.coalesce(F.json_object_keys(_c(text)).isNotNull(), F.lit(False))
+# Standard JSON only: the reader otherwise takes single quotes and NaN.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-# Field that holds the text of a record the JSON reader could not parse in full.
-UNPARSED = "_unparsed"
+def parse_items(text: Column | str) -> Column:
+    """The flat reviews in the text, read as the items of one JSON array; see `only_object`.
 
+    A missing field or a value of another type is null.
+    """
+    return F.from_json(F.concat(F.lit("["), _c(text), F.lit("]")), f"array<struct<{FLAT_REVIEW_DDL}>>", _STRICT)
 
-def parse_flat_review(text: Column | str) -> Column:
-    """The 20 flat-review fields of a JSON object, by name; a missing field or a value of another type is null.
 
-    The struct also has `_unparsed`, the text itself when any part of it failed to
-    parse, and null when the text is one JSON object whose fields all fit.
+def only_object(text: Column | str, items: Column) -> Column:
+    """The flat review if the text is exactly one JSON object, given its `parse_items`; else null.
+
+    Blank text has no item, `null` a null one, and two objects have two. Brackets
+    outside the braces would end the array early, so the text must begin and end with a brace.
     """
-    return F.from_json(_c(text), f"{FLAT_REVIEW_DDL}, {UNPARSED} string", {"columnNameOfCorruptRecord": UNPARSED})
+    return F.when(_c(text).rlike(r"^\s*\{(?s:.*)\}\s*$") & (F.size(items) == 1), F.get(items, F.lit(0)))
 
 
-def is_parsed_object(text: Column | str, parsed: Column) -> Column:
-    """True if `text` is one JSON object, given its `parse_flat_review` struct.
+def parse_flat_review(text: Column | str) -> Column:
+    """The 20 flat-review fields of a text that is one JSON object; null for any other text."""
+    return only_object(text, parse_items(text))
 
-    A record that parsed in full is an object; only records that failed somewhere
-    (broken, not an object, or a field of another type) are parsed a second time.
-    """
-    t = _c(text)
-    return (F.when(t.isNull(), F.lit(False))
-            .when(parsed.getField(UNPARSED).isNull(), F.lit(True))
-            .otherwise(is_json_object(t)))
+
+def is_json_object(text: Column | str) -> Column:
+    """True if the text is one JSON object (not an array, a scalar, several objects or broken JSON)."""
+    return parse_flat_review(text).isNotNull()

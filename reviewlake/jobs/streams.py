@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake.jobs.topic import DECODED_MESSAGES_SQL, LAST_DELIVERIES_SQL, VALID_DELIVERIES_SQL
 from reviewlake.lake import Lake
-from reviewlake.sources.tables import TOPIC_MESSAGES
-from reviewlake.sources.topic import topic_file_stream
+from reviewlake.sources.tables import TOPIC_MESSAGES, table_path
+from reviewlake.sources.topic import topic_stream
 from reviewlake.streaming import jobs as st
 
-TOPIC_FILE = f"{TOPIC_MESSAGES}.parquet"
-
 # What a consumer from the earliest offset has read per partition once drained.
 PARTITION_PROGRESS_SQL = """
 SELECT topic, partition, count(*) AS n_messages, min("offset") AS first_offset, max("offset") AS last_offset,
@@ -45,7 +43,7 @@ FROM ({LAST_DELIVERIES_SQL}) GROUP BY appid
 
 
 def _stream(spark: SparkSession, tables: str) -> DataFrame:
-    return topic_file_stream(spark, tables, glob=TOPIC_FILE)
+    return topic_stream(spark, table_path(tables, TOPIC_MESSAGES))
 
 
 def land_topic_stream(spark: SparkSession, tables: str) -> DataFrame:

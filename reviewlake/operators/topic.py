@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions.ids import decimal_id, landing_path
-from reviewlake.functions.messages import decoded_text, is_parsed_object, parse_flat_review
+from reviewlake.functions.messages import decoded_text, only_object, parse_items
 from reviewlake.functions.time import day_start_of_epoch
 from reviewlake.schemas import FLAT_REVIEW_FIELDS, FLAT_REVIEW_TIME_FIELDS
 
@@ -29,9 +29,10 @@ def with_decoded(messages: DataFrame) -> DataFrame:
     and filters on generated columns stay above it instead of being pushed down
     with a second copy of the parse.
     """
-    parsed = messages.withColumn("_text", decoded_text("value")).withColumn(_REVIEW, parse_flat_review("_text"))
+    parsed = messages.withColumn("_text", decoded_text("value")).withColumn("_items", parse_items("_text"))
     once = parsed.select(F.inline(F.array(F.struct(*[F.col(c) for c in parsed.columns]))))
-    return once.withColumn("_is_object", is_parsed_object("_text", F.col(_REVIEW))).drop("_text")
+    return (once.withColumn(_REVIEW, only_object("_text", F.col("_items")))
+            .withColumn("_is_object", F.col(_REVIEW).isNotNull()).drop("_text", "_items"))
 
 
 def _review_fields() -> list[Column]:
@@ -54,6 +55,11 @@ def decode_messages(messages: DataFrame) -> DataFrame:
             .select("partition", "offset", *_review_fields()))
 
 
+def published_reviews(messages: DataFrame) -> DataFrame:
+    """The 20 fields of every message that is a JSON object, with or without a review id."""
+    return with_decoded(messages).where("_is_object").select(*_review_fields())
+
+
 def split_malformed(messages: DataFrame) -> DataFrame:
     """Quarantine rows: messages that cannot become a flat review, with the reason and the raw bytes."""
     decoded = with_decoded(messages).withColumn("reason", malformed_reason())

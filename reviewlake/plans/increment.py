@@ -21,9 +21,9 @@ from reviewlake.operators import feed
 from reviewlake.operators import topic as tp
 from reviewlake.operators.gold import increment_to_gold
 from reviewlake.operators.joins import bounded_small_side, keep_matching
-from reviewlake.plans.gold import append_new_reviews, tracked_game_ids
+from reviewlake.plans.gold import GOLD_KEY, append_new_reviews, tracked_game_ids
 from reviewlake.schemas import CATALOG_COLUMNS, FEED_PAGES_DDL, FLAT_REVIEW_FIELDS, GAME_KEY
-from reviewlake.sinks.tables import CatalogStore, overwrite_partitioned, path_exists, write_snapshot
+from reviewlake.sinks.tables import COMMIT_MARKER, CatalogStore, overwrite_partitioned, path_exists, write_snapshot
 from reviewlake.sources.files import scan_json_text
 from reviewlake.sources.topic import RECORD_COLUMNS, read_topic_files
 
@@ -86,6 +86,10 @@ def silver_to_gold(spark: SparkSession, increment: DataFrame, documents: DataFra
     rows = keep_matching(increment.withColumn(GAME_KEY, F.col("app_id")), tracked, [GAME_KEY]).drop(GAME_KEY)
     names = cat.resolve_documents(documents).select(GAME_KEY, "name")
     candidates = increment_to_gold(rows, bounded_small_side(names))
+    # Ids that differ in leading zeros are one review in Gold; its most voted version is taken.
+    version = F.struct("votes_up", "votes_funny", *[c for c in candidates.columns if c not in (*GOLD_KEY, "votes_up", "votes_funny")])
+    candidates = candidates.groupBy(*GOLD_KEY).agg(F.max(version).alias("v")).select(
+        *[F.col(c) if c in GOLD_KEY else F.col(f"v.{c}").alias(c) for c in candidates.columns])
     games = increment.select(F.col("app_id").alias(GAME_KEY)).distinct()
     return append_new_reviews(spark, lake, candidates, "promotion", games)
 
@@ -138,28 +142,31 @@ def extract_increment(spark: SparkSession, pages: DataFrame, documents: DataFram
     """One extraction: store pages, publish the new reviews of tracked games, then raise their marks.
 
     Returns the published reviews as flat reviews. Marks are committed only after
-    the publish has succeeded, and never fall. A run whose marks are committed is
-    done: running it again returns what it published and changes nothing.
+    the publish has succeeded, and never fall. A run that has published does not
+    publish again: after a stop it only commits its marks, and a finished one changes nothing.
     """
     run_folder, done = f"{lake.topic}/run={run_id}", lake.report(f"extract/run={run_id}")
-    if not path_exists(spark, done):
+    if not path_exists(spark, f"{done}/{COMMIT_MARKER}"):
         catalog = _resolved_catalog(spark, documents, lake)
-        stored = store_pages(spark, tracked_pages(spark, pages, lake), lake, run_id)
-        marks = catalog.select(GAME_KEY, F.col("last_review_retrieved").alias("mark"))
-        increment = feed.extract_increment(stored, marks)
-        messages = publish_to_topic_files(spark, increment, lake, run_id)
-        published = tp.decode_messages(messages).select(*FLAT_REVIEW_FIELDS)
+        if not path_exists(spark, f"{run_folder}/{COMMIT_MARKER}"):
+            stored = store_pages(spark, tracked_pages(spark, pages, lake), lake, run_id)
+            marks = catalog.select(GAME_KEY, F.col("last_review_retrieved").alias("mark"))
+            publish_to_topic_files(spark, feed.extract_increment(stored, marks), lake, run_id)
+        # After a stop the marks may be raised already, and publishing again would find nothing above them.
+        published = tp.decode_messages(read_topic_files(spark, run_folder)).select(*FLAT_REVIEW_FIELDS)
         _commit_marks(spark, catalog, feed.advance_marks(catalog, feed.batch_marks(published)), lake)
         spark.createDataFrame([(run_id,)], "run_id bigint").write.mode("overwrite").parquet(done)
-    return tp.decode_messages(read_topic_files(spark, run_folder)).select(*FLAT_REVIEW_FIELDS)
+    return tp.published_reviews(read_topic_files(spark, run_folder))
 
 
 def _resolved_catalog(spark: SparkSession, documents: DataFrame, lake: Lake) -> DataFrame:
-    """The catalog as this lake last committed it, or as the documents resolve it."""
+    """The catalog as this lake last committed it, with the games that only the documents know so far."""
     store = CatalogStore(spark, lake.catalog)
-    if store.versions():
-        return store.current()
-    return cat.catalog_from_documents(documents)
+    listed = cat.catalog_from_documents(documents).select(*CATALOG_COLUMNS)
+    if not store.versions():
+        return listed
+    known = store.current().select(*CATALOG_COLUMNS)
+    return known.unionByName(listed.join(known.select(GAME_KEY), GAME_KEY, "left_anti"))
 
 
 def _commit_marks(spark: SparkSession, catalog: DataFrame, raised: DataFrame, lake: Lake) -> None:

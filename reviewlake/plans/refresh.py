@@ -23,29 +23,16 @@ from reviewlake.plans import increment
 from reviewlake.schemas import GOLD_DDL
 from reviewlake.operators.joins import bounded_small_side
 from reviewlake.sinks.tables import path_exists, read_or_empty
-from reviewlake.sources.topic import topic_file_stream
+from reviewlake.sources.topic import topic_stream
 from reviewlake.streaming.jobs import land_topic
 
 
-def _topic_sources(lake: Lake) -> list[tuple[str, str | None]]:
-    """(folder, file glob) of every topic source of the lake."""
-    sources = []
-    if lake.topic_base:
-        folder, _, name = lake.topic_base.rstrip("/").rpartition("/")
-        sources.append((folder, name))
-    sources.append((lake.topic, None))
-    return sources
-
-
 def land_all(spark: SparkSession, lake: Lake) -> None:
     """Streams every topic source into the landing area until it is drained."""
-    for i, (folder, glob) in enumerate(_topic_sources(lake)):
-        if not path_exists(spark, folder):
-            continue
-        stream = topic_file_stream(spark, folder, glob=glob, recursive=glob is None)
-        query = land_topic(stream, f"{lake.landing}/source={i}", lake.quarantine(f"landing-{i}"),
-                           lake.checkpoint(f"landing-{i}"))
-        query.awaitTermination()
+    for i, path in enumerate([*([lake.topic_base] if lake.topic_base else []), lake.topic]):
+        if path_exists(spark, path):
+            land_topic(topic_stream(spark, path), f"{lake.landing}/source={i}", lake.quarantine(f"landing-{i}"),
+                       lake.checkpoint(f"landing-{i}")).awaitTermination()
 
 
 LANDED_DDL = ("recommendationid string, appid string, payload string, partition int, offset bigint, "

@@ -9,7 +9,6 @@ never sees half a version and a failed write leaves the previous one in force.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from reviewlake.schemas import CATALOG_COLUMNS, CATALOG_DDL
 
@@ -28,6 +27,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True if `path` is a single file."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly below a folder (empty if it does not exist)."""
     fs, p = _fs(spark, path)
@@ -54,10 +59,7 @@ def write_snapshot(df: DataFrame, path: str) -> None:
 def read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """The Parquet table at `path` with a declared schema, or an empty table if there is none yet."""
     if path_exists(spark, path):
-        try:
-            return spark.read.schema(ddl).parquet(path)
-        except AnalysisException:
-            pass
+        return spark.read.schema(ddl).parquet(path)
     return spark.createDataFrame([], ddl)
 
 

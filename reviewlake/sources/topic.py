@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake.schemas import TOPIC_RECORD_DDL
+from reviewlake.sinks.tables import is_file
 
 RECORD_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp")
 
@@ -38,6 +39,14 @@ def topic_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.load(path).select(*RECORD_COLUMNS)
 
 
+def topic_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Messages of a stored topic as a stream, whether `path` is one file or a folder of files."""
+    if is_file(spark, path):
+        folder, _, name = path.rstrip("/").rpartition("/")
+        return topic_file_stream(spark, folder, glob=name)
+    return topic_file_stream(spark, path, recursive=True)
+
+
 def kafka_stream(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
     """Messages of a Kafka topic as a stream, from the earliest offset (needs the Kafka connector)."""
     reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
