@@ -55,10 +55,12 @@ def unpack(block: dict) -> np.ndarray:
 
 
 def tokenize(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """(doc_id, ids): every text's ids and the end id, as little-endian 32-bit integers. A null text is empty."""
+    """(doc_id, wide, ids): every text's ids and the end id, as little-endian integers. A null text is empty.
+
+    Ids take 2 bytes each where all of a document's fit, else 4 (`wide`).
+    """
     with open(tokenizer, encoding="utf-8") as file:
         spec = documents.sparkSession.sparkContext.broadcast(file.read())
-    end = array("I", [end_id]).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
@@ -67,34 +69,37 @@ def tokenize(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
         encoder = ChunkedEncoder(lambda texts: [array("I", e.ids).tobytes() for e in library.encode_batch_fast(
             texts, add_special_tokens=False)], special)
         for batch in batches:
-            ids = [encoder.encode(t or "").tobytes() + end for t in batch.column("text").to_pylist()]
-            yield pa.record_batch([batch.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+            ids = [np.append(encoder.encode(t or ""), np.uint32(end_id)) for t in batch.column("text").to_pylist()]
+            wide = [bool(i.max() >> 16) for i in ids]
+            packed = [i.astype("<u4" if w else "<u2").tobytes() for i, w in zip(ids, wide)]
+            yield pa.record_batch([batch.column("doc_id"), pa.array(wide), pa.array(packed, pa.binary())],
+                                  names=["doc_id", "wide", "ids"])
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary")
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, wide boolean, ids binary")
 
 
 def write_token_files(tokens: DataFrame, path: str) -> None:
-    """Writes (doc_id, ids) below `path` in ascending doc_id order, null first."""
+    """Writes (doc_id, wide, ids) below `path` in ascending doc_id order, null first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = None
-        held: list[bytes] = []
+        held: list[np.ndarray] = []
         doc_ids: list[int] = []
         first = size = part = 0
 
         def block() -> pa.RecordBatch:
-            row = {"part": part, "first": first, **pack(np.frombuffer(b"".join(held), "<u4")),
-                   "doc_ids": doc_ids, "sizes": [len(b) // 4 for b in held]}
+            row = {"part": part, "first": first, **pack(np.concatenate(held).astype(np.uint32)),
+                   "doc_ids": doc_ids, "sizes": [len(i) for i in held]}
             return pa.RecordBatch.from_pylist([row], schema=schema)
 
         schema = pa.schema([("part", pa.int32()), ("first", pa.int64()), ("low", pa.int64()), ("width", pa.int32()),
                             ("n", pa.int32()), ("packed", pa.binary()), ("odd_at", pa.binary()), ("odd", pa.binary()),
                             ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32()))])
         for batch in batches:
-            for part, doc_id, ids in zip(*(batch.column(c).to_pylist() for c in ("part", "doc_id", "ids"))):
-                held.append(ids)
+            for part, doc_id, wide, ids in zip(*(column.to_pylist() for column in batch.columns)):
+                held.append(np.frombuffer(ids, "<u4" if wide else "<u2"))
                 doc_ids.append(doc_id)
-                size += len(ids) // 4
+                size += len(held[-1])
                 if size >= BLOCK_IDS:
                     yield block()
                     first, size, held, doc_ids = first + size, 0, [], []
@@ -103,7 +108,7 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
 
     parts = int(tokens.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = (tokens.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "ids")
-               .select(F.spark_partition_id().alias("part"), "doc_id", "ids"))
+               .select(F.spark_partition_id().alias("part"), "doc_id", "wide", "ids"))
     ordered.mapInArrow(run, _BLOCK).write.parquet(f"{path}/blocks")
     sizes = (tokens.sparkSession.read.parquet(f"{path}/blocks").groupBy("part").agg(F.sum("n").alias("n")))
     # One row for each part, so one task can order them.
