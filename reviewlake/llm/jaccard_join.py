@@ -88,15 +88,18 @@ def shingle_table(documents: DataFrame, percent: int = 80, size: int = 5) -> Dat
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """(h, id, n, at): the prefix shingles that several sets hold, with their place in rare-first order."""
+    """(h, id, n, alone, at): the prefix shingles that several sets hold, with their place in rare-first order.
+
+    `alone` counts the set's shingles that no other set holds; they take the first places.
+    """
     each = sets.select("id", "n", F.explode("shingles").alias("h"))
     often = each.groupBy("h").agg(F.count("*").alias("held")).where("held > 1")
     ordered = each.join(often, "h").groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("held", "h"))).alias("s"))
-    # A set's shingles that no other set holds come first and need no entry.
+    # Shingles that no other set holds need no entry.
     length = F.expr(f"cast(n - ceil(n * {percent} / 100) + 1 - (n - size(s)) as int)")
     return (ordered.where(length > 0).select("id", "n", F.posexplode(F.slice("s", 1, length)).alias("i", "e"),
                                              (F.col("n") - F.size("s")).alias("alone"))
-            .select("e.h", "id", "n", (F.col("i") + F.col("alone")).alias("at")))
+            .select("e.h", "id", "n", "alone", (F.col("i") + F.col("alone")).alias("at")))
 
 
 def _may_link(percent: int, common: str, a_at: str, b_at: str) -> Column:
@@ -140,11 +143,15 @@ def jaccard_groups(documents: DataFrame, percent: int = 80, size: int = 5) -> Da
                           ranges.alias("ranges")), "sets")
     placed = entries = stored(_prefixes(sets, percent).withColumn("component", F.col("id")), "prefixes")
 
+    # Sets whose texts are almost all shared link to most of their list, so one of them leads it.
+    central = F.struct(F.col("alone") / F.col("n"), F.xxhash64("id"))
+    # Shingles that only one set holds are never common, so the shared ones among the first places bound a pair.
+    most_so_far = "least(a_at - a_alone, b_at - b_alone) + 1"
     found = None
     for turn in range(LEADER_ROUNDS + 1):
         open_lists = placed.groupBy("h").agg(
             F.min("component").alias("low"), F.max("component").alias("high"),
-            F.min_by(F.struct("id", "n", "at", "component"), F.xxhash64("id", F.lit(turn))).alias("lead")
+            F.min_by(F.struct("id", "n", "alone", "at", "component"), central).alias("lead")
         ).where("low != high")
         if turn < LEADER_ROUNDS:
             both = placed.alias("a").join(open_lists.select("h", "lead.*").alias("b"), "h")
@@ -152,11 +159,11 @@ def jaccard_groups(documents: DataFrame, percent: int = 80, size: int = 5) -> Da
             rest = placed.join(open_lists.select("h"), "h", "left_semi")
             both = rest.alias("a").join(rest.alias("b"), "h")
         crossing = both.where("a.component != b.component").select(
-            F.col("a.id").alias("a"), F.col("a.n").alias("a_n"), F.col("a.at").alias("a_at"),
-            F.col("b.id").alias("b"), F.col("b.n").alias("b_n"), F.col("b.at").alias("b_at"))
+            *[F.col(f"{side}.{c}").alias(name) for side in "ab"
+              for c, name in (("id", side), ("n", f"{side}_n"), ("alone", f"{side}_alone"), ("at", f"{side}_at"))]
+        ).where(_may_link(percent, most_so_far, "a_at", "b_at"))
         if turn < LEADER_ROUNDS:
-            pairs = (crossing.where(_may_link(percent, "least(a_at, b_at) + 1", "a_at", "b_at"))
-                     .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+            pairs = crossing.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
         else:  # every shared prefix shingle of a pair is here, so their number is exact
             pairs = (crossing.where("a > b").groupBy("a", "b", "a_n", "b_n")
                      .agg(F.count("*").alias("common"), F.max("a_at").alias("a_at"), F.max("b_at").alias("b_at"))
