@@ -23,7 +23,7 @@ from reviewlake.operators.gold import increment_to_gold
 from reviewlake.operators.joins import bounded_small_side, keep_matching
 from reviewlake.plans.gold import GOLD_KEY, append_new_reviews, tracked_game_ids
 from reviewlake.schemas import CATALOG_COLUMNS, FEED_PAGES_DDL, FLAT_REVIEW_FIELDS, GAME_KEY
-from reviewlake.sinks.tables import COMMIT_MARKER, CatalogStore, overwrite_partitioned, path_exists, write_snapshot
+from reviewlake.sinks.tables import COMMIT_MARKER, CatalogStore, overwrite_partitioned, path_exists, read_or_empty, write_snapshot
 from reviewlake.sources.files import scan_json_text
 from reviewlake.sources.topic import RECORD_COLUMNS, read_topic_files
 
@@ -31,6 +31,7 @@ from reviewlake.sources.topic import RECORD_COLUMNS, read_topic_files
 TOPIC_PARTITIONS = 6
 TOPIC_NAME = "game_reviews"
 
+QUARANTINE_DDL = "partition int, offset bigint, reason string, value binary"
 SILVER_INCREMENT_DDL = (
     "app_id string, recommendationid string, steamid string, num_games_owned bigint, num_reviews bigint, "
     "playtime_forever bigint, playtime_last_two_weeks bigint, last_played timestamp, language string, "
@@ -54,13 +55,17 @@ def read_topic(spark: SparkSession, lake: Lake) -> DataFrame:
 def bronze_to_silver(spark: SparkSession, messages: DataFrame, lake: Lake) -> DataFrame | None:
     """Replaces the Silver increment with the cleaned messages; returns it, or None for empty input.
 
-    Undecodable messages go to the quarantine with their partition and offset.
+    Undecodable messages go to the quarantine with their partition and offset,
+    once, however often they are read.
     Empty input changes nothing, so a run without new messages cannot erase the
     previous increment.
     """
     if messages.isEmpty():
         return None
-    tp.split_malformed(messages).write.mode("append").parquet(lake.quarantine("topic"))
+    held = read_or_empty(spark, lake.quarantine("topic"), QUARANTINE_DDL).alias("held")
+    malformed = tp.split_malformed(messages).alias("read")
+    known = [F.col(f"read.{c}").eqNullSafe(F.col(f"held.{c}")) for c in ("partition", "offset", "value")]
+    malformed.join(held, known, "left_anti").write.mode("append").parquet(lake.quarantine("topic"))
     overwrite_partitioned(tp.clean_increment(messages), lake.silver_increment, "app_id")
     return read_silver_increment(spark, lake)
 

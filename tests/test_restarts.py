@@ -58,3 +58,11 @@ def test_only_json_objects_pass(spark):
            '{"a": 1}]', '{"a": ', None]
     texts = spark.createDataFrame([(t, t in good) for t in good + bad], "t string, expected boolean")
     assert [r.t for r in texts.where(is_json_object("t") != texts.expected).collect()] == []
+
+
+def test_messages_read_again_are_quarantined_once(spark, small_tables):
+    lake, messages = fresh(spark, small_tables), read_table(spark, small_tables, "topic_messages")
+    increment.bronze_to_silver(spark, messages, lake)
+    first = spark.read.parquet(lake.quarantine("topic")).count()
+    increment.bronze_to_silver(spark, messages, lake)
+    assert first and spark.read.parquet(lake.quarantine("topic")).count() == first
