@@ -29,8 +29,8 @@ from reviewlake.shipping import ship_by_value
 
 # Rounds in which each prefix list is compared with one of its members.
 LEADER_ROUNDS = 1
-# Ranges of the hash order whose sizes the suffix filter compares.
-SUFFIX_RANGES = 16
+# 64-bit words of a set's parity marks, which the suffix filter compares.
+MARK_WORDS = 8
 
 
 def _floor_need(n: int | np.ndarray, percent: int):
@@ -60,18 +60,20 @@ def _possible(documents: DataFrame, percent: int, size: int) -> DataFrame:
 
 
 def shingle_table(documents: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
-    """(doc_id, n_shingles, same, shingles) for every document.
+    """(doc_id, n_shingles, same, marks, shingles) for every document.
 
     `shingles` is null where the document cannot link to another; `same` is equal for equal sets.
+    Each bit of `marks` tells whether an odd number of the set's shingles fall on it.
     """
     known = documents.where("doc_id is not null")
     counted = documents.join(_possible(known, percent, size), "doc_id", "left")
     schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("same", pa.int64()),
-                        ("shingles", pa.list_(pa.int64()))])
+                        ("marks", pa.list_(pa.int64())), ("shingles", pa.list_(pa.int64()))])
+    bits = 64 * MARK_WORDS
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(at, 1000) for b in batches for at in range(0, len(b), 1000)):
-            sizes, same, kept = [], [], []
+            sizes, same, marks, kept = [], [], [], []
             for shared, s in zip(batch.column("shared").fill_null(0).to_pylist(),
                                  shingle_sets(batch.column("text"), size)):
                 n = len(s)
@@ -79,27 +81,30 @@ def shingle_table(documents: DataFrame, percent: int = 80, size: int = 5) -> Dat
                 fits = n and shared >= _floor_need(n, percent) // 10 + 1
                 sizes.append(n)
                 same.append(int(np.bitwise_xor.reduce(mix(s)).view(np.int64)) if fits else None)
+                odd = np.bincount((s % np.uint64(bits)).astype(np.int64), minlength=bits) % 2 if fits else None
+                marks.append(np.packbits(odd.astype(bool)).view(np.int64) if fits else None)
                 kept.append(s.view(np.int64) if fits else None)
             yield pa.record_batch([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(same, pa.int64()),
-                                   pa.array(kept, pa.list_(pa.int64()))], schema=schema)
+                                   pa.array(marks, pa.list_(pa.int64())), pa.array(kept, pa.list_(pa.int64()))], schema=schema)
 
     return counted.select("doc_id", "text", "shared").mapInArrow(
-        measure, "doc_id long, n_shingles long, same long, shingles array<long>")
+        measure, "doc_id long, n_shingles long, same long, marks array<long>, shingles array<long>")
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """(h, id, n, alone, at): the prefix shingles that several sets hold, with their place in rare-first order.
+    """(h, id, n, alone, marks, at): the prefix shingles that several sets hold, with their place in rare-first order.
 
     `alone` counts the set's shingles that no other set holds; they take the first places.
     """
-    each = sets.select("id", "n", F.explode("shingles").alias("h"))
+    each = sets.select("id", F.explode("shingles").alias("h"))
     often = each.groupBy("h").agg(F.count("*").alias("held")).where("held > 1")
-    ordered = each.join(often, "h").groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("held", "h"))).alias("s"))
+    ordered = (each.join(often, "h").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("held", "h"))).alias("s"))
+               .join(sets.select("id", "n", "marks"), "id"))
     # Shingles that no other set holds need no entry.
     length = F.expr(f"cast(n - ceil(n * {percent} / 100) + 1 - (n - size(s)) as int)")
-    return (ordered.where(length > 0).select("id", "n", F.posexplode(F.slice("s", 1, length)).alias("i", "e"),
+    return (ordered.where(length > 0).select("id", "n", "marks", F.posexplode(F.slice("s", 1, length)).alias("i", "e"),
                                              (F.col("n") - F.size("s")).alias("alone"))
-            .select("e.h", "id", "n", "alone", (F.col("i") + F.col("alone")).alias("at")))
+            .select("e.h", "id", "n", "alone", "marks", (F.col("i") + F.col("alone")).alias("at")))
 
 
 def _may_link(percent: int, common: str, a_at: str, b_at: str) -> Column:
@@ -111,15 +116,18 @@ def _may_link(percent: int, common: str, a_at: str, b_at: str) -> Column:
                   f"{100 + percent} * ({common} + least(a_n - {a_at} - 1, b_n - {b_at} - 1))")
 
 
+def _near(percent: int) -> Column:
+    """Suffix filter: every bit in which the marks of two sets differ is a shingle that only one of them holds."""
+    apart = " + ".join(f"bit_count(a_marks.m{i} ^ b_marks.m{i})" for i in range(MARK_WORDS))
+    return F.expr(f"{100 + percent} * ({apart}) <= {100 - percent} * (a_n + b_n)")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that link; the suffix filter compares range sizes before sets are intersected."""
-    left = sets.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("shingles").alias("s_a"),
-                       F.col("ranges").alias("r_a"))
-    right = sets.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("shingles").alias("s_b"),
-                        F.col("ranges").alias("r_b"))
-    most = F.expr("aggregate(zip_with(r_a, r_b, (x, y) -> least(x, y)), 0, (x, y) -> x + y)")
+    """The pairs (a, b) that link."""
+    left = sets.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("shingles").alias("s_a"))
+    right = sets.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("shingles").alias("s_b"))
     reach = F.lit(percent) * (F.col("n_a") + F.col("n_b"))
-    return (pairs.join(left, "a").join(right, "b").where(reach <= (100 + percent) * most)
+    return (pairs.join(left, "a").join(right, "b")
             .where(reach <= (100 + percent) * F.size(F.array_intersect("s_a", "s_b"))).select("a", "b"))
 
 
@@ -133,14 +141,14 @@ def jaccard_groups(documents: DataFrame, percent: int = 80, size: int = 5) -> Da
     """
     table = stored(shingle_table(documents.select("doc_id", "text"), percent, size), "shingles")
     able = table.where("shingles is not null and doc_id is not null")
-    copies = able.groupBy("same", "n_shingles").agg(F.min("doc_id").alias("id"))
+    # Stored, so that a join with a large group of copies can be split.
+    copies = stored(able.groupBy("same", "n_shingles").agg(F.min("doc_id").alias("id")), "copies")
     links = able.join(copies, ["same", "n_shingles"]).select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
-    ranges = F.array(*[F.expr(f"size(filter(shingles, x -> shiftrightunsigned(x, 60) = {r}))")
-                       for r in range(SUFFIX_RANGES)])
+    marks = F.struct(*[F.col("marks")[i].alias(f"m{i}") for i in range(MARK_WORDS)])
     sets = stored(able.dropDuplicates(["doc_id"])
                   .join(copies.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
                   .select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "shingles",
-                          ranges.alias("ranges")), "sets")
+                          marks.alias("marks")), "sets")
     placed = entries = stored(_prefixes(sets, percent).withColumn("component", F.col("id")), "prefixes")
 
     # Sets whose texts are almost all shared link to most of their list, so one of them leads it.
@@ -151,7 +159,7 @@ def jaccard_groups(documents: DataFrame, percent: int = 80, size: int = 5) -> Da
     for turn in range(LEADER_ROUNDS + 1):
         open_lists = placed.groupBy("h").agg(
             F.min("component").alias("low"), F.max("component").alias("high"),
-            F.min_by(F.struct("id", "n", "alone", "at", "component"), central).alias("lead")
+            F.min_by(F.struct("id", "n", "alone", "at", "marks", "component"), central).alias("lead")
         ).where("low != high")
         if turn < LEADER_ROUNDS:
             both = placed.alias("a").join(open_lists.select("h", "lead.*").alias("b"), "h")
@@ -160,8 +168,9 @@ def jaccard_groups(documents: DataFrame, percent: int = 80, size: int = 5) -> Da
             both = rest.alias("a").join(rest.alias("b"), "h")
         crossing = both.where("a.component != b.component").select(
             *[F.col(f"{side}.{c}").alias(name) for side in "ab"
-              for c, name in (("id", side), ("n", f"{side}_n"), ("alone", f"{side}_alone"), ("at", f"{side}_at"))]
-        ).where(_may_link(percent, most_so_far, "a_at", "b_at"))
+              for c, name in (("id", side), ("n", f"{side}_n"), ("alone", f"{side}_alone"), ("at", f"{side}_at"),
+                                 ("marks", f"{side}_marks"))]
+        ).where(_may_link(percent, most_so_far, "a_at", "b_at") & _near(percent))
         if turn < LEADER_ROUNDS:
             pairs = crossing.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
         else:  # every shared prefix shingle of a pair is here, so their number is exact
