@@ -110,7 +110,8 @@ def _copies(documents: DataFrame) -> DataFrame:
     """(doc_id, size): the documents whose whole text an earlier one has."""
     texts = documents.where("text is not null").select("doc_id", F.md5(F.col("text").cast("binary")).alias("text"),
                                                        F.octet_length("text").cast("long").alias("size"))
-    first = texts.groupBy("text").agg(F.min("doc_id").alias("first"))
+    # Stored, so that a join with a large group of copies can be split.
+    first = stored(texts.groupBy("text").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1"), "first")
     return texts.join(first, "text").where("doc_id > first").select("doc_id", "size").distinct()
 
 
