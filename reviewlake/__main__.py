@@ -16,9 +16,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlake.jobs import catalog, feed, gold, history, model, streams, topic
+from reviewlake.jobs import catalog, feed, gold, history, model, repair, streams, topic, trends
 
-JOB_MODULES = (catalog, history, feed, topic, gold, streams, model)
+JOB_MODULES = (catalog, history, feed, topic, gold, streams, model, trends, repair)
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

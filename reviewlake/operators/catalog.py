@@ -97,9 +97,11 @@ def names_and_marks(history: DataFrame) -> DataFrame:
     The name is the smallest non-null name of its lines, or the unidentified name
     if there is none or it is longer than 50 characters.
     """
-    per_game = history.where(F.col("app_id").isNotNull()).groupBy(
-        F.col("app_id").cast("string").alias(GAME_KEY)).agg(
-        F.min("app_name").alias("_name"), F.max("review_id").alias("last_review_retrieved"))
+    # Lines meet by game and name first, which needs no sort; few rows are left for the smallest name.
+    per_name = history.where(F.col("app_id").isNotNull()).groupBy("app_id", "app_name").agg(
+        F.max("review_id").alias("last"))
+    per_game = per_name.groupBy(F.col("app_id").cast("string").alias(GAME_KEY)).agg(
+        F.min("app_name").alias("_name"), F.max("last").alias("last_review_retrieved"))
     return per_game.select(GAME_KEY, clean_game_name("_name").alias("name"), "last_review_retrieved")
 
 

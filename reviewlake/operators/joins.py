@@ -2,34 +2,28 @@
 
 Game tables (tracked games, names, marks) have one row per game, so they stay
 small next to the review tables. A game table is written once to the shared
-checkpoint folder, counted there, and broadcast only if the count is within a
-bound; beyond it the join falls back to a shuffle join, which adaptive query
-execution can still split when a hot game skews it.
+checkpoint folder. The planner reads its size in bytes there, and broadcasts it
+only below `spark.sql.autoBroadcastJoinThreshold`; beyond that the join is a
+shuffle join, which adaptive query execution can split when a hot game skews it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from reviewlake.lake import shared_scratch
+from reviewlake.lake import fresh_folder
 
-# Rows a game table may hold and still be broadcast to every executor.
-MAX_BROADCAST_ROWS = 5_000_000
 
+def measured(small: DataFrame) -> DataFrame:
+    """`small`, written once, so that the planner knows its size."""
+    folder = fresh_folder(small.sparkSession, "game-table")
+    small.write.parquet(folder)
+    return small.sparkSession.read.schema(small.schema).parquet(folder)
 
-def bounded_small_side(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """`small`, materialized once, marked for broadcast if it has at most `max_rows` rows."""
-    shared_scratch(small.sparkSession)
-    materialized = small.checkpoint(eager=True)
-    if materialized.count() <= max_rows:
-        return F.broadcast(materialized)
-    return materialized
 
-
-def keep_matching(df: DataFrame, keys: DataFrame, on: list[str], max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def keep_matching(df: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
     """Rows of `df` whose key occurs in `keys` (a left semi join)."""
-    return df.join(bounded_small_side(keys.select(*on).distinct(), max_rows), on, "left_semi")
+    return df.join(measured(keys.select(*on).distinct()), on, "left_semi")
 
 
 def drop_matching(df: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
@@ -40,7 +34,6 @@ def drop_matching(df: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
     return df.join(keys.select(*on).distinct(), on, "left_anti")
 
 
-def attach(df: DataFrame, table: DataFrame, on: list[str], how: str = "left",
-           max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def attach(df: DataFrame, table: DataFrame, on: list[str], how: str = "left") -> DataFrame:
     """Adds the columns of a game table, one row per key, to each row of `df`."""
-    return df.join(bounded_small_side(table, max_rows), on, how)
+    return df.join(measured(table), on, how)

@@ -12,13 +12,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reviewlake.lake import Lake
 from reviewlake.operators import catalog as cat
 from reviewlake.operators import history as hist
 from reviewlake.operators.joins import keep_matching
 from reviewlake.plans.gold import append_new_reviews
-from reviewlake.schemas import GAME_KEY, SILVER_HISTORY_COLUMNS, SILVER_HISTORY_DDL
+from reviewlake.schemas import GAME_KEY, HISTORY_DDL, SILVER_HISTORY_COLUMNS, SILVER_HISTORY_DDL
 from reviewlake.sinks.tables import CatalogStore, overwrite_partitioned
 
 
@@ -31,12 +32,22 @@ class LoadReport:
     rows_quarantined: int
 
 
+def check_dump(dump: DataFrame) -> None:
+    """Fails unless the dump has exactly the declared columns, with their types, in any order."""
+    declared = {(f.name, f.dataType) for f in StructType.fromDDL(HISTORY_DDL)}
+    if wrong := declared ^ {(f.name, f.dataType) for f in dump.schema}:
+        raise ValueError(f"the dump's columns differ from the declared ones in {sorted({name for name, _ in wrong})}")
+
+
 def load_history(spark: SparkSession, dump: DataFrame, lake: Lake) -> LoadReport:
     """Replaces Silver history with the typed lines of the dump; lines without keys go to the quarantine.
 
+    A dump with other columns than declared changes nothing and fails.
+
     Rows written and quarantined are counted on the written Parquet tables, which
     Spark answers from file footers; rows read are counted on the input.
     """
+    check_dump(dump)
     hist.quarantined_lines(dump).write.mode("overwrite").parquet(lake.quarantine("history"))
     overwrite_partitioned(hist.to_silver_history(dump), lake.silver_history, "app_id")
     n_written = spark.read.parquet(lake.silver_history).count()

@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlake.functions.ids import decimal_id
 from reviewlake.lake import Lake
 from reviewlake.operators.gold import gold_keys, union_aligned
-from reviewlake.operators.joins import drop_matching, keep_matching
+from reviewlake.operators.joins import drop_matching, keep_matching, measured
+from reviewlake.operators.topic import delivery_order, valid_deliveries
 from reviewlake.schemas import GAME_KEY, GOLD_COLUMNS, GOLD_DDL
-from reviewlake.sinks.tables import append_partitioned, list_children, path_exists, read_or_empty
+from reviewlake.sinks.tables import append_partitioned, list_children, overwrite_partitioned, path_exists, read_or_empty
 
 GOLD_KEY = [GAME_KEY, "review_id"]
 
@@ -44,6 +46,28 @@ def tracked_game_ids(spark: SparkSession, lake: Lake) -> DataFrame:
     return games.distinct()
 
 
+def repair_gold(spark: SparkSession, gold: DataFrame, messages: DataFrame, documents: DataFrame,
+                target: str) -> DataFrame:
+    """Writes Gold anew to `target`, one row per review, and returns it; the Gold that was read stays as it is.
+
+    Of differing copies, one with a recommendation is kept, then the most voted, then
+    the smallest by column. A missing recommendation comes from the review's last topic
+    message, and a missing name from the catalog.
+    """
+    rest = [c for c in GOLD_COLUMNS if c not in GOLD_KEY]
+    order = F.struct(F.isnull("recommended").alias("unrated"), F.isnull("votes_up").alias("unvoted"),
+                     (-F.col("votes_up")).alias("votes"),
+                     *[part for c in rest for part in (F.isnull(c).alias(f"no_{c}"), F.col(c))])
+    kept = gold.groupBy(*GOLD_KEY).agg(F.min(order).alias("kept")).select(*GOLD_KEY, *[f"kept.{c}" for c in rest])
+    rated = valid_deliveries(messages).groupBy(GAME_KEY, decimal_id("recommendationid").alias("review_id")).agg(
+        F.max_by("voted_up", delivery_order()).alias("voted_up"))
+    names = measured(documents.groupBy(GAME_KEY).agg(F.min("name").alias("name")))
+    repaired = kept.join(rated, GOLD_KEY, "left").join(names, GAME_KEY, "left").withColumns({
+        "recommended": F.coalesce("recommended", "voted_up"), "app_name": F.coalesce("app_name", "name")})
+    overwrite_partitioned(repaired.select(*GOLD_COLUMNS), target, GAME_KEY)
+    return spark.read.schema(GOLD_DDL).parquet(target).select(*GOLD_COLUMNS)
+
+
 def append_new_reviews(spark: SparkSession, lake: Lake, candidates: DataFrame, name: str,
                        games: DataFrame | None = None) -> DataFrame:
     """Appends the candidate rows whose key Gold does not hold; returns exactly the rows appended.

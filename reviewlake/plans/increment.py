@@ -20,7 +20,7 @@ from reviewlake.operators import catalog as cat
 from reviewlake.operators import feed
 from reviewlake.operators import topic as tp
 from reviewlake.operators.gold import increment_to_gold
-from reviewlake.operators.joins import bounded_small_side, keep_matching
+from reviewlake.operators.joins import keep_matching, measured
 from reviewlake.plans.gold import GOLD_KEY, append_new_reviews, tracked_game_ids
 from reviewlake.schemas import CATALOG_COLUMNS, FEED_PAGES_DDL, FLAT_REVIEW_FIELDS, GAME_KEY
 from reviewlake.sinks.tables import COMMIT_MARKER, CatalogStore, overwrite_partitioned, path_exists, read_or_empty, write_snapshot
@@ -90,7 +90,7 @@ def silver_to_gold(spark: SparkSession, increment: DataFrame, documents: DataFra
     tracked = tracked_game_ids(spark, lake)
     rows = keep_matching(increment.withColumn(GAME_KEY, F.col("app_id")), tracked, [GAME_KEY]).drop(GAME_KEY)
     names = cat.resolve_documents(documents).select(GAME_KEY, "name")
-    candidates = increment_to_gold(rows, bounded_small_side(names))
+    candidates = increment_to_gold(rows, measured(names))
     # Ids that differ in leading zeros are one review in Gold; its most voted version is taken.
     version = F.struct("votes_up", "votes_funny", *[c for c in candidates.columns if c not in (*GOLD_KEY, "votes_up", "votes_funny")])
     candidates = candidates.groupBy(*GOLD_KEY).agg(F.max(version).alias("v")).select(
@@ -126,7 +126,7 @@ def publish_to_topic_files(spark: SparkSession, increment: DataFrame, lake: Lake
     if path_exists(spark, run_folder):
         existing = existing.join(read_topic_files(spark, run_folder).select("partition", "offset"),
                                  ["partition", "offset"], "left_anti")
-    tails = bounded_small_side(existing.groupBy("partition").agg(F.max("offset").alias("tail")))
+    tails = measured(existing.groupBy("partition").agg(F.max("offset").alias("tail")))
     # One value: the newest produce time stored; new messages are produced after it.
     last_time = existing.agg(F.max("timestamp")).first()[0]
     produced = F.current_timestamp()

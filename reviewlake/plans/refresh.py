@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from reviewlake.lake import Lake
 from reviewlake.plans import increment
 from reviewlake.schemas import GOLD_DDL
-from reviewlake.operators.joins import bounded_small_side
-from reviewlake.sinks.tables import path_exists, read_or_empty
+from reviewlake.sinks.tables import list_children, path_exists, read_or_empty
 from reviewlake.sources.topic import topic_stream
 from reviewlake.streaming.jobs import land_topic
 
@@ -36,7 +35,7 @@ def land_all(spark: SparkSession, lake: Lake) -> None:
 
 
 LANDED_DDL = ("recommendationid string, appid string, payload string, partition int, offset bigint, "
-              "timestamp timestamp, source int, batch bigint")
+              "timestamp timestamp")
 CLEANED_DDL = "source int, batch bigint"
 
 
@@ -44,11 +43,13 @@ def _cleaned_record(lake: Lake) -> str:
     return lake.report("cleaned_batches")
 
 
-def fresh_landings(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Landed rows of the micro-batches no refresh has cleaned yet."""
-    landed = spark.read.schema(LANDED_DDL).parquet(lake.landing)
-    done = read_or_empty(spark, _cleaned_record(lake), CLEANED_DDL)
-    return landed.join(bounded_small_side(done), ["source", "batch"], "left_anti")
+def fresh_batches(spark: SparkSession, lake: Lake) -> dict[tuple[int, int], str]:
+    """The folders of landed micro-batches that no refresh has cleaned yet, by source and batch number."""
+    done = {(r.source, r.batch) for r in read_or_empty(spark, _cleaned_record(lake), CLEANED_DDL).collect()}
+    landed = {(int(source.split("=")[1]), int(batch.split("=")[1])): f"{lake.landing}/{source}/{batch}"
+              for source in list_children(spark, lake.landing) if source.startswith("source=")
+              for batch in list_children(spark, f"{lake.landing}/{source}") if batch.startswith("batch=")}
+    return {key: folder for key, folder in landed.items() if key not in done}
 
 
 def landed_messages(landed: DataFrame) -> DataFrame:
@@ -62,14 +63,12 @@ def scheduled_refresh(spark: SparkSession, pages: DataFrame, documents: DataFram
     """Runs one refresh and returns the rows it appended to Gold."""
     increment.extract_increment(spark, pages, documents, lake, run_id)
     land_all(spark, lake)
-    if not path_exists(spark, lake.landing):
+    batches = fresh_batches(spark, lake)
+    if not batches:
         return spark.createDataFrame([], GOLD_DDL)
-    fresh = fresh_landings(spark, lake)
-    # Bounded by the micro-batches of one run: the batches this refresh cleans.
-    batches = [(r.source, r.batch) for r in fresh.select("source", "batch").distinct().collect()]
-    silver = increment.bronze_to_silver(spark, landed_messages(fresh), lake) if batches else None
+    fresh = spark.read.schema(LANDED_DDL).parquet(*batches.values())
+    silver = increment.bronze_to_silver(spark, landed_messages(fresh), lake)
     appended = (increment.silver_to_gold(spark, silver, documents, lake) if silver is not None
                 else spark.createDataFrame([], GOLD_DDL))
-    if batches:
-        spark.createDataFrame(batches, CLEANED_DDL).write.mode("append").parquet(_cleaned_record(lake))
+    spark.createDataFrame(list(batches), CLEANED_DDL).write.mode("append").parquet(_cleaned_record(lake))
     return appended

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 # The raw inputs of the review lake, by name.
 REVIEW_HISTORY = "review_history"
 FEED_PAGES = "feed_pages"
+NEXT_FEED_PAGES = "next_feed_pages"
 TOPIC_MESSAGES = "topic_messages"
 GAME_CATALOG = "game_catalog"
 SILVER_FILES = "silver_files"
