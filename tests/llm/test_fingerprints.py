@@ -56,3 +56,16 @@ def test_single_and_empty_texts(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert edit_likeness(none).collect() == []
     assert [r.hashes for r in fingerprint_documents(spark.createDataFrame([(1, None)], "doc_id long, text string")).collect()] == [[]]
+
+
+def test_long_texts_are_compared_whole(spark):
+    pick = np.random.default_rng(5)
+    first, second, shared = (pick.integers(97, 122, n, np.uint8).tobytes().decode() for n in (60_000, 60_000, 2_000))
+    texts = [first + shared, shared + second, shared + second[:30_000] + "another end" + second[30_000:]]
+    rows = edit_likeness(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).sort("doc_id").collect()
+    sets = [set(winnow(t.encode(), 12, 12)[0].view(np.int64).tolist()) for t in texts]
+    for i, row in enumerate(rows):
+        after = sets[(i + 1) % 3]
+        assert row.near_next == len(sets[i] & after) / len(sets[i] | after) and 0 < row.near_next < 1
+        assert set(row.hashes) == sets[i] and row.positions == winnow(texts[i].encode(), 12, 12)[1].tolist()
+    assert len({r.fingerprint for r in rows}) == 3
