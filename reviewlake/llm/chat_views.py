@@ -7,37 +7,70 @@ characters to learn, which are the assistant's words and the end mark after them
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+from reviewlake.shipping import ship_by_value
 
-# Turns of a conversation that one training text holds. Longer ones continue in a next text.
-TURNS = 64
 START, END = "<|im_start|>", "<|im_end|>"
+# Characters of finished texts that a task holds before it passes them on.
+HELD_CHARS = 1 << 24
+_LEARN = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+
+
+def _view(roles: list[str], texts: list[str], speaker: str, context: str) -> tuple[str, list[dict]]:
+    """The dialogue as `speaker` sees it, and the spans to learn."""
+    pieces, learn, at = [], [], 0
+    for role, text in zip(roles, texts):
+        head = START + ("assistant" if role == speaker else "system" if role == context else f"user name={role}") + "\n"
+        pieces += head, text, END + "\n"
+        begin = at + len(head)
+        at = begin + len(text) + len(END) + 1
+        if role == speaker:
+            learn.append({"start": begin, "end": at - 1})
+    return "".join(pieces), learn
 
 
-def rotated_chats(turns: DataFrame, context: str = "system", window: int = TURNS) -> DataFrame:
-    """(conv_id, speaker, part, n_turns, text, learn) from turns (conv_id, turn, role, text).
+def rotated_chats(turns: DataFrame, context: str = "system") -> DataFrame:
+    """(conv_id, speaker, n_turns, text, learn) from turns (conv_id, turn, role, text).
 
-    `learn` lists the spans (start, end) of characters to learn, counted from 0.
-    Turns of role `context` speak to everyone and are nobody's perspective. Turns
-    follow their number; a null number comes first, and equal numbers follow role
-    and text. A null role is a speaker called "unknown", a null text is empty, and a
-    repeated row is a repeated turn. Rows without a conv_id belong to no conversation.
-    A conversation with context only has no speaker and gives no text.
+    Each text holds the whole conversation, however long, so that every reply is
+    learned with all that came before it. `learn` lists the spans (start, end) of
+    characters to learn, counted from 0. Turns of role `context` speak to everyone
+    and are nobody's perspective. Turns follow their number; a null number comes
+    first, and equal numbers follow role and text. A null role is a speaker called
+    "unknown", a null text is empty, and a repeated row is a repeated turn. Rows
+    without a conv_id belong to no conversation. A conversation with context only has
+    no speaker and gives no text.
     """
-    said = turns.where("conv_id is not null").select(
-        "conv_id", F.floor(F.coalesce("turn", F.lit(0)) / window).alias("part"), "turn",
-        F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    speakers = said.where(F.col("role") != context).select("conv_id", F.col("role").alias("speaker")).distinct()
-    own = F.col("role") == F.col("speaker")
-    head = F.when(own, "assistant").when(F.col("role") == context, "system").otherwise(F.concat(F.lit("user name="), F.col("role")))
-    pieces = said.join(speakers, "conv_id").select(
-        "conv_id", "speaker", "part",
-        F.struct("turn", "role", "text", F.concat(F.lit(START), head, F.lit("\n")).alias("head"), own.alias("own")).alias("piece"))
-    whole = pieces.groupBy("conv_id", "speaker", "part").agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
-    spans = f"""aggregate(pieces, struct(0L as at, cast(array() as array<struct<start: long, end: long>>) as learn),
-        (so, p) -> struct(so.at + length(p.head) + length(p.text) + {len(END) + 1} as at,
-            if(p.own, array_append(so.learn, struct(so.at + length(p.head) as start,
-                so.at + length(p.head) + length(p.text) + {len(END)} as end)), so.learn) as learn)).learn"""
-    text = F.array_join(F.transform("pieces", lambda p: F.concat(p.head, p.text, F.lit(END + "\n"))), "")
-    return whole.select("conv_id", "speaker", "part", F.size("pieces").alias("n_turns"), text.alias("text"), F.expr(spans).alias("learn"))
+    said = turns.where("conv_id is not null").select("conv_id", F.struct(
+        "turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text")).alias("said"))
+    dialogues = said.groupBy("conv_id").agg(F.sort_array(F.collect_list("said")).alias("said")).select(
+        "conv_id", F.col("said.role").alias("roles"), F.col("said.text").alias("texts"))
+    names = ["conv_id", "speaker", "n_turns", "text", "learn"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kinds = [batch.column(0).type, pa.string(), pa.int32(), pa.string(), _LEARN]
+            rows, held = [], 0
+            for at in range(len(batch)):
+                conv_id, roles, texts = (column[at].as_py() for column in batch.columns)
+                for speaker in sorted(set(roles) - {context}):
+                    text, learn = _view(roles, texts, speaker, context)
+                    rows.append((conv_id, speaker, len(roles), text, learn))
+                    held += len(text)
+                    if held >= HELD_CHARS:
+                        yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
+                        rows, held = [], 0
+            if rows:
+                yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
+
+    kinds = StructType([dialogues.schema["conv_id"]]).add("speaker", "string").add("n_turns", "integer").add("text", "string")
+    return dialogues.mapInArrow(run, kinds.add("learn", ArrayType(StructType().add("start", "long").add("end", "long"))))
+
+
+ship_by_value(__name__)
