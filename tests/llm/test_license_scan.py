@@ -28,3 +28,23 @@ def test_every_notice_line_of_the_sample(spark, small_tables):
 
 def test_no_rows(spark):
     assert license_notices(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def found_in(spark, texts: list[str]) -> list[list[str]]:
+    rows = license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).sort("doc_id").collect()
+    return [[x.license for x in r.licenses] for r in rows]
+
+
+def test_near_misses(spark):
+    expected = {
+        "Released under the BSD License": ["BSD"],
+        "Released under the XYZ License": [],
+        "Licensed under CC BY 4.0": ["CC-BY-4.0"],
+        "Licensed under CC BY-SA 4.0": ["CC-BY-SA-4.0"],
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0-only"],
+        "Licensed under the GNU General Public License, version 3": ["GPL-3.0-only"],
+        "Licensed under the GNU General Public License, version 3 or later": ["GPL-3.0-or-later"],
+        "Licensed under the GNU Lesser General Public License, version 3": ["LGPL-3.0-only"],
+        "Licensed under the MIT License. Licensed under the Apache License, Version 2.0.": ["MIT", "Apache-2.0"],
+    }
+    assert found_in(spark, list(expected)) == list(expected.values())
