@@ -48,3 +48,15 @@ def test_near_misses(spark):
         "Licensed under the MIT License. Licensed under the Apache License, Version 2.0.": ["MIT", "Apache-2.0"],
     }
     assert found_in(spark, list(expected)) == list(expected.values())
+
+
+def test_whole_texts_and_headers(spark):
+    header = """
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version {} of the License, or
+ * (at your option) any later version."""
+    two, three, four = (next(t for t in NOTICES[f"BSD-{n}-Clause"] if t.startswith("Redistribution")) for n in (2, 3, 4))
+    texts = [header.format(3), header.format(2), two, three, four, three.replace("the copyright holder nor", "Example Org nor")]
+    assert found_in(spark, texts) == [["GPL-3.0-or-later"], ["GPL-2.0-or-later"], ["BSD-2-Clause"], ["BSD-3-Clause"], ["BSD-4-Clause"],
+                                      ["BSD-3-Clause"]]
