@@ -10,6 +10,9 @@ suffixes at a time is ordered by its first bytes. Long ties are resolved by a sa
 of positions, a difference cover, whose strings are numbered before: any two suffixes
 reach a sampled position after equally many bytes, so their two numbers decide. Only
 equality counts here, so equal strings have equal numbers, in no particular order.
+
+A run with very many different surroundings, as where a common passage begins, would
+make one part too large. Its strings are dealt out one by one instead.
 """
 
 from __future__ import annotations
@@ -31,6 +34,8 @@ LENGTH = 50
 GRAM = 22
 # Suffixes that are sorted at a time.
 BUCKET_SUFFIXES = 2_000_000
+# Different surroundings of one run that are sorted together at most.
+SURROUNDINGS = 1000
 # Of every 3 positions the first 2 are numbered. STEPS[r][s]: bytes after which suffixes at places r and s modulo 3 both meet one.
 PERIOD, COVER = 3, (0, 1)
 STEPS = [[next(d for d in range(PERIOD) if (r + d) % PERIOD in COVER and (s + d) % PERIOD in COVER) for s in range(PERIOD)]
@@ -164,6 +169,37 @@ def _contexts(live: DataFrame, length: int, whole: bool) -> DataFrame:
                            "context long, doc_id long, first long, n long")
 
 
+def _common_owners(surroundings: DataFrame, length: int) -> DataFrame:
+    """(context, owner, own) as from sorting, where each string meets its equals alone."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                rows = [(context, doc, i, data[i:i + length])
+                        for context, doc, data in zip(*(c.to_pylist() for c in batch.slice(at, 1000).columns))
+                        for i in range(len(data) - length + 1)]
+                yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int32(), pa.binary()))],
+                                      names=["context", "doc_id", "at", "string"])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = []
+            for places in batch.column("places").to_pylist():
+                gone = np.zeros(max(places, default=-1) + 1, bool)
+                gone[places] = True
+                own.append(np.packbits(gone).tobytes())
+            yield pa.record_batch([batch.column("context"), batch.column("owner"), pa.array(own, pa.binary())],
+                                  names=["context", "owner", "own"])
+
+    strings = surroundings.select("context", "doc_id", "bytes").mapInArrow(split, "context long, doc_id long, at int, string binary")
+    # Stored, so that a join with a very common string can be split.
+    first = stored(strings.groupBy("string").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                   .where("first < last").select("string", "first"), "strings")
+    return strings.join(first, "string", "left").groupBy("context").agg(
+        F.min("doc_id").alias("owner"), F.collect_list(F.when(F.col("doc_id") > F.col("first"), F.col("at"))).alias("places")).mapInArrow(
+        pack, "context long, owner long, own binary")
+
+
 def removed_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """(doc_id, kept, n_removed, n_spans) for every document that loses bytes.
 
@@ -177,8 +213,9 @@ def removed_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     live = stored(_repeating(texts, length), "repeating")
     discard(texts)
     # Most repeated runs have equal surroundings everywhere; each distinct one is sorted once, for its first document.
-    distinct = _contexts(live, length, True).groupBy("run", "context").agg(
-        F.min("doc_id").alias("doc_id"), F.first("bytes").alias("bytes"))
+    distinct = stored(_contexts(live, length, True).groupBy("run", "context").agg(
+        F.min("doc_id").alias("doc_id"), F.first("bytes").alias("bytes")), "surroundings")
+    common = stored(distinct.groupBy("run").count().where(F.col("count") > SURROUNDINGS).select("run"), "common")
     parts = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def sort_part(rows: pa.Table) -> pa.Table:
@@ -199,8 +236,12 @@ def removed_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
                 own[i] = np.packbits(part).tobytes() if part.any() else b""
         return pa.table({"context": rows["context"], "owner": rows["doc_id"], "own": pa.array(own, pa.binary())})
 
-    owners = stored(distinct.groupBy(F.pmod("run", F.lit(parts)).alias("part")).applyInArrow(
-        sort_part, "context long, owner long, own binary"), "owners")
+    owners = distinct.join(common, "run", "left_anti").groupBy(F.pmod("run", F.lit(parts)).alias("part")).applyInArrow(
+        sort_part, "context long, owner long, own binary")
+    if not common.isEmpty():
+        owners = owners.union(_common_owners(distinct.join(common, "run", "left_semi"), length))
+    owners = stored(owners, "owners")
+    discard(distinct)
     spots = _contexts(live, length, False).join(owners, "context").where("doc_id > owner or length(own) > 0")
     marks = stored(spots.groupBy("doc_id").agg(F.collect_list(F.struct(
         "first", "n", F.when(F.col("doc_id") > F.col("owner"), None).otherwise(F.col("own")).alias("own"))).alias("marks")), "marks")

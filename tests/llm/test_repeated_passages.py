@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from reviewlake.llm import repeated_passages
 from reviewlake.llm.repeated_passages import earliest_owner, removal_digests
 
 KIND = "doc_id long, text string, n_bytes string"
@@ -63,3 +64,19 @@ def test_no_rows_and_no_ids(spark):
     assert removal_digests(spark.createDataFrame([], KIND)).collect() == []
     rows = removal_digests(spark.createDataFrame([(None, "y" * 99, None), (1, "y" * 99, None)], KIND)).collect()
     assert {(r.doc_id, r.n_removed) for r in rows} == {(None, 0), (1, 0)}
+
+
+def test_no_task_sorts_all_surroundings_of_a_common_passage(spark, monkeypatch):
+    pick = random.Random(9)
+    letters = "abcdefghijklmnopqrstuvwxyz "
+    made = lambda n: "".join(pick.choices(letters, k=n))
+    passage = made(120)
+    texts = {i: made(60) + passage + made(60) for i in range(3000)}
+
+    def bounded(text, starts, owner, length):
+        assert len(np.unique(owner)) < 2000
+        return earliest_owner(text, starts, owner, length)
+
+    monkeypatch.setattr(repeated_passages, "earliest_owner", bounded)
+    got = removal_digests(spark.createDataFrame([(i, t, None) for i, t in texts.items()], KIND)).collect()
+    assert {tuple(r) for r in got} == by_dictionary(texts)
