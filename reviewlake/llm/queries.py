@@ -1,7 +1,7 @@
 """The corpus operators applied to the tables of one folder.
 
 Each function takes (spark, tables_dir) and returns a DataFrame over whole tables.
-The tokenizer file lies in the folder that TOKENIZER_DIR names, unless given.
+Tokenizer files lie in the folder that TOKENIZER_DIR names, unless given.
 """
 
 from __future__ import annotations
@@ -11,15 +11,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake.llm import (byte_pairs, chat_views, fingerprints, jaccard_join, license_scan, quality_model,
-                            repeated_passages, source_mix, token_files, top_scores)
+                            repeated_passages, source_audit, source_mix, token_alignment, token_counts, token_files, top_scores)
 
 # Weights that sources take in turn.
 SOURCE_WEIGHTS = [3, 1, 2]
 
 
-def tokenizer_file(folder: str | None = None) -> str:
-    """Path of the byte-level tokenizer."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
+    """Path of a tokenizer, by default the byte-level one."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -76,3 +76,19 @@ def passage_removals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fingerprints_after_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each document's fingerprint follows an edit."""
     return fingerprints.edit_likeness(table(spark, tables_dir, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the byte-level and the piece tokenizer cover each document, and how usual their pairings are."""
+    return token_alignment.alignment_measures(table(spark, tables_dir, "documents"), tokenizer_file(),
+                                              tokenizer_file(name="piece_bpe_32k.model"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The size of each document in bytes and in tokens of the word tokenizer."""
+    return token_counts.token_counts(table(spark, tables_dir, "documents"), tokenizer_file(name="word_bpe_49k.json"))
+
+
+def diverging_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the sources of each language differ in their words."""
+    return source_audit.source_divergence(table(spark, tables_dir, "documents"))
