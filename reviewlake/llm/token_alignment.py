@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +31,7 @@ _CUT = re.compile(r" (?=\S)(?<=\S )")
 # Parts of texts that a worker remembers, and their greatest length.
 REMEMBERED, REMEMBERED_LENGTH = 200_000, 64
 # Parts of texts and different ones after which a block is closed.
-BLOCK_PARTS, BLOCK_DISTINCT = 2_000_000, 200_000
+BLOCK_PARTS, BLOCK_DISTINCT = 1_000_000, 200_000
 _NAMES = ["block", "text_key", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "parts", "sizes", "pairs", "counts"]
 _KINDS = [pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.list_(pa.int32()),
           pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.int64())]
@@ -38,31 +39,18 @@ _ALIGNED = ("block long, text_key binary, n_a long, n_b long, n_groups long, n_l
             "parts array<int>, sizes array<int>, pairs array<long>, counts array<long>")
 
 
+# What follows an id in the text of a group: another id of the same tokenizer, the ids of the other one, or the next group.
+_AFTER = ",|;"
+
+
 class Part(NamedTuple):
-    """The tokens of a text part: how many, their groups as text, and every linked pair as a number (A id, then B id)."""
+    """The tokens of a text part: how many, their groups as text, and every linked pair as an 8-byte number (A id, then B id)."""
 
     n_a: int
     n_b: int
     n_groups: int
     groups: str
-    pairs: list[int]
-
-
-def align(a: list[int], a_ends: list[int], b: list[int], b_ends: list[int]) -> Part:
-    """Groups and links of two token lists over the same bytes, given the byte offset where each token ends."""
-    i = j = begin_a = begin_b = 0
-    groups, pairs = [], []
-    while i < len(a):
-        pairs.append(a[i] << 32 | b[j])
-        if a_ends[i] == b_ends[j]:
-            i, j = i + 1, j + 1
-            groups.append(",".join(map(str, a[begin_a:i])) + "|" + ",".join(map(str, b[begin_b:j])))
-            begin_a, begin_b = i, j
-        elif a_ends[i] < b_ends[j]:
-            i += 1
-        else:
-            j += 1
-    return Part(len(a), len(b), len(groups), ";".join(groups), pairs)
+    pairs: bytes
 
 
 class Aligner:
@@ -72,56 +60,76 @@ class Aligner:
         self._a = Tokenizer.from_str(spec)
         self._a.encode_special_tokens = True  # their strings inside texts are plain text
         self._b = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self._a_sizes = {i: len(token) for token, i in self._a.get_vocab(with_added_tokens=False).items()}
+        self._a_sizes = np.zeros(self._a.get_vocab_size(), np.int64)
+        for token, i in self._a.get_vocab(with_added_tokens=False).items():
+            self._a_sizes[i] = len(token)
         ids = range(self._b.get_piece_size())
         self._b_bytes = [bytes([int(piece[3:5], 16)]) if self._b.is_byte(i) else piece.replace("\u2581", " ").encode()
                          for i, piece in zip(ids, self._b.id_to_piece(list(ids)))]
+        self._b_sizes = np.array([len(piece) for piece in self._b_bytes])
+        self._texts = [f"{i}{after}" for i in range(max(len(self._a_sizes), len(self._b_sizes))) for after in _AFTER]
         self._known: dict[str, Part | None] = {}
 
     def learn(self, parts: set[str]) -> dict[str, Part | None]:
         """Each part, with a space before it, under both tokenizers; None where B does not keep its bytes."""
         found = {p: self._known[p] for p in parts if p in self._known}
         new = [p for p in parts if p not in found]
+        pieces = self._b.encode(new, num_threads=1)
+        spelled = b"".join([self._b_bytes[i] for ids in pieces for i in ids])
+        if spelled != "".join([" " + p for p in new]).encode():
+            kept = [b"".join([self._b_bytes[i] for i in ids]) == b" " + p.encode() for p, ids in zip(new, pieces)]
+            found |= {p: None for p, good in zip(new, kept) if not good}
+            new, pieces = [p for p, good in zip(new, kept) if good], [ids for ids, good in zip(pieces, kept) if good]
         encoded = self._a.encode_batch_fast([" " + p for p in new], add_special_tokens=False)
-        fresh = {}
-        for part, a, b in zip(new, encoded, self._b.encode(new, num_threads=1)):
-            a, pieces = a.ids, [self._b_bytes[i] for i in b]
-            if b"".join(pieces) != b" " + part.encode():
-                fresh[part] = None
-                continue
-            a_ends, b_ends, end = [], [], 0
-            for i in a:
-                end += self._a_sizes[i]
-                a_ends.append(end)
-            end = 0
-            for piece in pieces:
-                end += len(piece)
-                b_ends.append(end)
-            fresh[part] = align(a, a_ends, b, b_ends)
+        fresh = dict(zip(new, self._align([e.ids for e in encoded], pieces)))
         if len(self._known) > REMEMBERED:
             self._known.clear()
         self._known.update((p, value) for p, value in fresh.items() if len(p) <= REMEMBERED_LENGTH)
         return found | fresh
 
+    def _align(self, a_lists: list[list[int]], b_lists: list[list[int]]) -> Iterator[Part]:
+        """Both token lists of each part, aligned for all parts together as if they were one text."""
+        n_a, n_b = (np.array([len(ids) for ids in lists], np.int64) for lists in (a_lists, b_lists))
+        a, b = (np.fromiter(chain.from_iterable(lists), np.int64) for lists in (a_lists, b_lists))
+        a_ends, b_ends = np.cumsum(self._a_sizes[a]), np.cumsum(self._b_sizes[b])
+        ends = a_ends[np.cumsum(n_a) - 1] if len(a) else a_ends
+        # Two tokens share a byte exactly where one of them, or both, end next.
+        stops = np.union1d(a_ends, b_ends)
+        links = a[np.searchsorted(a_ends, stops)] << 32 | b[np.searchsorted(b_ends, stops)]
+        common = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        a_group, b_group = np.searchsorted(common, a_ends), np.searchsorted(common, b_ends)
+        # The ids as they follow each other in the text: those of A, then those of B, group by group.
+        listed = np.empty(len(a) + len(b), np.int64)
+        listed[np.arange(len(a)) + np.searchsorted(b_group, a_group)] = a * 3 + (common[a_group] == a_ends)
+        listed[np.arange(len(b)) + np.searchsorted(a_group, b_group, "right")] = b * 3 + 2 * (common[b_group] == b_ends)
+        texts, pairs = [self._texts[i] for i in listed.tolist()], links.tobytes()
+        text_at = link_at = 0
+        for some_a, some_b, groups, text_to, link_to in zip(
+                n_a.tolist(), n_b.tolist(), np.diff(np.searchsorted(common, ends, "right"), prepend=0).tolist(),
+                np.cumsum(n_a + n_b).tolist(), (8 * np.searchsorted(stops, ends, "right")).tolist()):
+            yield Part(some_a, some_b, groups, "".join(texts[text_at:text_to]), pairs[link_at:link_to])
+            text_at, link_at = text_to, link_to
+
 
 class Block:
     """Aligned texts whose token pairs are counted together."""
 
     def __init__(self, number: int):
         self.number, self.places, self.parts, self.n_parts = number, {}, [], 0
-        self.texts: list[tuple[bytes, int, list[int], str]] = []
+        self.texts: list[tuple[bytes, int, np.ndarray, str]] = []
 
     def add(self, text: str, copies: int, cut: list[str], known: dict[str, Part | None]) -> None:
         """Adds a text, given its parts and what is known of them; leaves out one that B does not keep."""
-        if any(known[p] is None for p in set(cut)):
+        found = list(map(known.__getitem__, cut))
+        if None in found:
             return
         places = self.places
-        for part in cut:
+        for part, value in zip(cut, found):
             if part not in places:
                 places[part] = len(places)
-                self.parts.append(known[part])
-        groups = ";".join([known[p].groups for p in cut])
-        self.texts.append((hashlib.sha256(text.encode()).digest(), copies, [places[p] for p in cut],
+                self.parts.append(value)
+        groups = "".join([value.groups for value in found])[:-1]
+        self.texts.append((hashlib.sha256(text.encode()).digest(), copies, np.array(list(map(places.__getitem__, cut)), np.int32),
                            hashlib.sha256(groups.encode()).hexdigest()))
         self.n_parts += len(cut)
 
@@ -130,7 +138,7 @@ class Block:
 
     def rows(self) -> Iterator[pa.RecordBatch]:
         """One row for each text, and one for the block: the links of each part by pair, and what the block adds to each pair."""
-        figures = np.array([(p.n_a, p.n_b, p.n_groups, len(p.pairs)) for p in self.parts], np.int64).reshape(-1, 4)
+        figures = np.array([(p.n_a, p.n_b, p.n_groups, len(p.pairs) // 8) for p in self.parts], np.int64).reshape(-1, 4)
         weight = np.zeros(len(self.parts), np.int64)
         rows = []
         for key, copies, parts, sha in self.texts:
@@ -139,8 +147,7 @@ class Block:
             if len(rows) == 1000:
                 yield _batch(rows)
                 rows = []
-        links = np.concatenate([np.array(p.pairs, np.int64) for p in self.parts] or [np.zeros(0, np.int64)])
-        pairs, place = np.unique(links, return_inverse=True)
+        pairs, place = np.unique(np.frombuffer(b"".join([p.pairs for p in self.parts]), np.int64), return_inverse=True)
         counts = np.zeros(len(pairs), np.int64)
         np.add.at(counts, place, np.repeat(weight, figures[:, 3]))
         yield _batch([*rows, (self.number, None, None, None, None, None, None, place.astype(np.int32), figures[:, 3].astype(np.int32), pairs, counts)])
