@@ -1,5 +1,6 @@
 """Backfill: the historical dump through Silver into Gold, and the game catalog.
 
+load_csv_dump  the dump's CSV files, in either layout -> load_history
 load_history   dump -> Silver history (by game), bad lines to a quarantine
 build_catalog  Silver history + its file listing -> a new catalog version
 backfill_gold  history of games with a usable name -> Gold, once per review
@@ -10,7 +11,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +22,7 @@ from reviewlake.operators.joins import keep_matching
 from reviewlake.plans.gold import append_new_reviews
 from reviewlake.schemas import GAME_KEY, HISTORY_DDL, SILVER_HISTORY_COLUMNS, SILVER_HISTORY_DDL
 from reviewlake.sinks.tables import CatalogStore, overwrite_partitioned
+from reviewlake.sources.files import scan_history_csv
 
 
 @dataclass(frozen=True)
@@ -45,19 +47,31 @@ def load_history(spark: SparkSession, dump: DataFrame, lake: Lake) -> LoadReport
     A dump with other columns than declared changes nothing and fails.
 
     Rows written and quarantined are counted on the written Parquet tables, which
-    Spark answers from file footers; rows read are counted on the input.
+    Spark answers from file footers; rows read are counted while the quarantine is
+    written.
     """
     check_dump(dump)
-    hist.quarantined_lines(dump).write.mode("overwrite").parquet(lake.quarantine("history"))
+    read = Observation()
+    hist.quarantined_lines(dump.observe(read, F.count(F.lit(1)).alias("n"))).write.mode("overwrite").parquet(lake.quarantine("history"))
     overwrite_partitioned(hist.to_silver_history(dump), lake.silver_history, "app_id")
     n_written = spark.read.parquet(lake.silver_history).count()
     n_bad = spark.read.parquet(lake.quarantine("history")).count()
-    report = LoadReport(dump.count(), n_written, n_bad)
+    report = LoadReport(read.get["n"], n_written, n_bad)
     spark.createDataFrame([(json.dumps(report.__dict__),)], "value string").write.mode("overwrite").text(
         lake.report("load_history"))
     return report
 
 
+def load_csv_dump(spark: SparkSession, path: str, lake: Lake) -> LoadReport:
+    """Loads a dump from its CSV files (a file, folder or glob): see `scan_history_csv` and `load_history`.
+
+    The files are parsed once, into a staged table, since their records cannot be split over tasks.
+    """
+    staged = lake.staging("dump")
+    scan_history_csv(spark, path).write.parquet(staged)
+    return load_history(spark, spark.read.schema(HISTORY_DDL).parquet(staged), lake)
+
+
 def read_silver_history(spark: SparkSession, lake: Lake) -> DataFrame:
     """Silver history with the game key as text and the columns in their table order."""
     return spark.read.schema(SILVER_HISTORY_DDL).parquet(lake.silver_history).select(*SILVER_HISTORY_COLUMNS)

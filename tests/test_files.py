@@ -9,6 +9,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from reviewlake.lake import Lake
+from reviewlake.plans.backfill import LoadReport, load_csv_dump, read_silver_history
 from reviewlake.plans.increment import json_files_to_parquet
 from reviewlake.sources.files import DUMP_COLUMNS, scan_history_csv, list_files
 
@@ -36,6 +38,22 @@ def test_dump_reads_multiline_quoted_text_intact(spark):
     assert rows[0].line_no == 0 and rows[0].app_id == 10 and len(rows) == 5
 
 
+def test_both_dump_layouts_load_as_one_table(spark, tmp_path):
+    # Made-up dump lines for the test: empty against missing text, every kind of line break, outer blanks.
+    texts = ['""', "", '"a\r\nb\rc\nd"', '"  he said ""hi"", twice  "', " 日本 "]
+    rest = "1609459200,1609459300,True,3,0,0.5,1,True,False,False,7,12,4,125.0,0,60,"
+    with open(tmp_path / "new.csv", "w", newline="", encoding="utf-8") as out:
+        out.write("\ufeff" + ",".join(HEADER) + "\n")
+        out.writelines(f"{i},10,Racer,{i},english,{text},{rest}\n" for i, text in enumerate(texts))
+    with open(tmp_path / "old.csv", "w", newline="", encoding="utf-8") as out:
+        out.write(",".join(c for c in HEADER if c != "review") + "\n" + f"9,,Racer,9,english,{rest}\n8,20,Racer,8,english,{rest}\n")
+    lake = Lake.fresh(spark, "csv-dump")
+    assert load_csv_dump(spark, str(tmp_path), lake) == LoadReport(7, 6, 1)
+    rows = read_silver_history(spark, lake).orderBy("review_id").collect()
+    assert [r.review for r in rows] == ["", None, "a\r\nb\rc\nd", '  he said "hi", twice  ', " 日本 ", None]
+    assert all(r.recommended and r.author_playtime_forever == 125.0 and r.author_last_played is None for r in rows)
+
+
 def test_dump_with_other_columns_is_rejected(spark):
     folder = tempfile.mkdtemp(prefix="dump-")
     path = os.path.join(folder, "dump.csv")
@@ -43,8 +61,8 @@ def test_dump_with_other_columns_is_rejected(spark):
         writer = csv.writer(out)
         writer.writerow(HEADER[:5] + ["extra"] + HEADER[6:])
         writer.writerow(_row(0, "text"))
-    with pytest.raises(Exception):
-        scan_history_csv(spark, path).collect()
+    with pytest.raises(ValueError, match="header of .*dump.csv"):
+        scan_history_csv(spark, path)
 
 
 def test_json_files_to_snapshot(spark):
