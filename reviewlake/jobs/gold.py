@@ -11,10 +11,11 @@ from reviewlake.jobs.topic import FLAT_FIELDS_SQL, LAST_DELIVERIES_SQL, PROMOTED
 from reviewlake.lake import Lake
 from reviewlake.operators import gold as gd
 from reviewlake.plans import backfill, increment
-from reviewlake.plans.gold import read_gold
+from reviewlake.plans.gold import GOLD_KEY, read_gold
 from reviewlake.plans.refresh import scheduled_refresh as run_refresh
 from reviewlake.plans.serving import export_serving as run_export
-from reviewlake.sources.tables import (FEED_PAGES, GAME_CATALOG, GOLD_REVIEWS, RAW_TABLES, REVIEW_HISTORY,
+from reviewlake.schemas import GOLD_COLUMNS
+from reviewlake.sources.tables import (FEED_PAGES, GAME_CATALOG, GOLD_REVIEWS, NEXT_FEED_PAGES, RAW_TABLES, REVIEW_HISTORY,
                                        TOPIC_MESSAGES, read_table, table_path)
 
 # Gold rows per recommendation value and their share.
@@ -179,3 +180,19 @@ def scheduled_refresh(spark: SparkSession, tables: str) -> DataFrame:
                       topic_base=table_path(tables, TOPIC_MESSAGES))
     return run_refresh(spark, read_table(spark, tables, FEED_PAGES), read_table(spark, tables, GAME_CATALOG),
                        lake, run_id=1)
+
+
+def next_refresh(spark: SparkSession, tables: str) -> DataFrame:
+    """A second scheduled run, over pages that a later fetch recorded: the reviews it publishes.
+
+    `appended` tells whether the review is new to Gold. The run goes on from the marks,
+    the topic and the Gold that the first one left.
+    """
+    lake = Lake.fresh(spark, "next-refresh", gold_base=table_path(tables, GOLD_REVIEWS),
+                      topic_base=table_path(tables, TOPIC_MESSAGES))
+    documents = read_table(spark, tables, GAME_CATALOG)
+    run_refresh(spark, read_table(spark, tables, FEED_PAGES), documents, lake, run_id=1)
+    appended = run_refresh(spark, read_table(spark, tables, NEXT_FEED_PAGES), documents, lake, run_id=2)
+    keys = appended.select(*GOLD_KEY, F.lit(True).alias("appended"))
+    return increment.published_in_run(spark, documents, lake, 2).join(keys, GOLD_KEY, "left").select(
+        *GOLD_COLUMNS, F.coalesce("appended", F.lit(False)).alias("appended"))

@@ -85,18 +85,28 @@ def read_silver_increment(spark: SparkSession, lake: Lake) -> DataFrame:
     return spark.read.schema(SILVER_INCREMENT_DDL).parquet(lake.silver_increment).select(*SILVER_INCREMENT_COLUMNS)
 
 
-def silver_to_gold(spark: SparkSession, increment: DataFrame, documents: DataFrame, lake: Lake) -> DataFrame:
-    """Appends increment reviews of tracked games that Gold lacks, named from the catalog; returns them."""
+def gold_candidates(spark: SparkSession, increment: DataFrame, documents: DataFrame, lake: Lake) -> DataFrame:
+    """Increment reviews of tracked games in the Gold schema, one per key, named from the catalog."""
     tracked = tracked_game_ids(spark, lake)
     rows = keep_matching(increment.withColumn(GAME_KEY, F.col("app_id")), tracked, [GAME_KEY]).drop(GAME_KEY)
     names = cat.resolve_documents(documents).select(GAME_KEY, "name")
     candidates = increment_to_gold(rows, measured(names))
     # Ids that differ in leading zeros are one review in Gold; its most voted version is taken.
     version = F.struct("votes_up", "votes_funny", *[c for c in candidates.columns if c not in (*GOLD_KEY, "votes_up", "votes_funny")])
-    candidates = candidates.groupBy(*GOLD_KEY).agg(F.max(version).alias("v")).select(
+    return candidates.groupBy(*GOLD_KEY).agg(F.max(version).alias("v")).select(
         *[F.col(c) if c in GOLD_KEY else F.col(f"v.{c}").alias(c) for c in candidates.columns])
+
+
+def silver_to_gold(spark: SparkSession, increment: DataFrame, documents: DataFrame, lake: Lake) -> DataFrame:
+    """Appends increment reviews of tracked games that Gold lacks, named from the catalog; returns them."""
     games = increment.select(F.col("app_id").alias(GAME_KEY)).distinct()
-    return append_new_reviews(spark, lake, candidates, "promotion", games)
+    return append_new_reviews(spark, lake, gold_candidates(spark, increment, documents, lake), "promotion", games)
+
+
+def published_in_run(spark: SparkSession, documents: DataFrame, lake: Lake, run_id: int) -> DataFrame:
+    """The reviews that one extraction published, each as promotion would take it into Gold."""
+    messages = read_topic_files(spark, f"{lake.topic}/run={run_id}")
+    return gold_candidates(spark, tp.clean_increment(messages), documents, lake)
 
 
 def tracked_pages(spark: SparkSession, pages: DataFrame, lake: Lake) -> DataFrame:
@@ -116,11 +126,11 @@ def publish_to_topic_files(spark: SparkSession, increment: DataFrame, lake: Lake
     """Publishes flat reviews as keyed messages to the offline topic; returns the messages.
 
     Messages are spread over the topic's partitions by their key and get unique
-    offsets after the partition's last one (increasing, not dense), and a produce
-    time after every stored message. Publishing the same run again replaces its
-    earlier attempt.
+    offsets after the partition's last one (not dense), in the order of `increment`,
+    and a produce time after every stored message. Publishing the same run again
+    replaces its earlier attempt.
     """
-    encoded = feed.encode_messages(increment)
+    encoded = feed.encode_messages(increment).withColumn("number", F.monotonically_increasing_id())
     existing = read_topic(spark, lake)
     run_folder = f"{lake.topic}/run={run_id}"
     if path_exists(spark, run_folder):
@@ -133,8 +143,7 @@ def publish_to_topic_files(spark: SparkSession, increment: DataFrame, lake: Lake
     if last_time is not None:
         produced = F.greatest(produced, F.lit(last_time) + F.expr("INTERVAL 1 SECOND"))
     part = F.pmod(F.xxhash64("key"), F.lit(TOPIC_PARTITIONS)).cast("int")
-    # Offsets only need to be unique and to follow the partition's last one; no sort is needed to number them.
-    offset = F.coalesce(F.col("tail"), F.lit(-1)) + 1 + F.monotonically_increasing_id()
+    offset = F.coalesce(F.col("tail"), F.lit(-1)) + 1 + F.col("number")
     messages = encoded.withColumn("partition", part).join(tails, "partition", "left").select(
         "key", "value", F.lit(TOPIC_NAME).alias("topic"), "partition", offset.cast("bigint").alias("offset"),
         produced.alias("timestamp"))
@@ -156,10 +165,10 @@ def extract_increment(spark: SparkSession, pages: DataFrame, documents: DataFram
         if not path_exists(spark, f"{run_folder}/{COMMIT_MARKER}"):
             stored = store_pages(spark, tracked_pages(spark, pages, lake), lake, run_id)
             marks = catalog.select(GAME_KEY, F.col("last_review_retrieved").alias("mark"))
-            publish_to_topic_files(spark, feed.extract_increment(stored, marks), lake, run_id)
+            publish_to_topic_files(spark, feed.extract_increment(stored, marks, ordered=True), lake, run_id)
         # After a stop the marks may be raised already, and publishing again would find nothing above them.
         published = tp.decode_messages(read_topic_files(spark, run_folder)).select(*FLAT_REVIEW_FIELDS)
-        _commit_marks(spark, catalog, feed.advance_marks(catalog, feed.batch_marks(published)), lake)
+        _commit_marks(spark, catalog, feed.batch_marks(published), lake)
         spark.createDataFrame([(run_id,)], "run_id bigint").write.mode("overwrite").parquet(done)
     return tp.published_reviews(read_topic_files(spark, run_folder))
 
@@ -171,10 +180,17 @@ def _resolved_catalog(spark: SparkSession, documents: DataFrame, lake: Lake) ->
     if not store.versions():
         return listed
     known = store.current().select(*CATALOG_COLUMNS)
-    return known.unionByName(listed.join(known.select(GAME_KEY), GAME_KEY, "left_anti"))
+    # A game that an extraction registered has no name until a document gives it one.
+    named = known.join(listed.select(GAME_KEY, F.col("name").alias("listed")), GAME_KEY, "left").withColumn(
+        "name", F.coalesce("name", "listed")).select(*CATALOG_COLUMNS)
+    return named.unionByName(listed.join(known.select(GAME_KEY), GAME_KEY, "left_anti"))
 
 
-def _commit_marks(spark: SparkSession, catalog: DataFrame, raised: DataFrame, lake: Lake) -> None:
-    """Commits a catalog version whose marks are the raised ones."""
+def _commit_marks(spark: SparkSession, catalog: DataFrame, new_marks: DataFrame, lake: Lake) -> None:
+    """Commits a catalog version with the marks of one extraction; a game that no document lists is registered without a name."""
+    raised = feed.advance_marks(catalog, new_marks)
     entries = catalog.drop("last_review_retrieved").join(raised.select(GAME_KEY, "last_review_retrieved"), GAME_KEY)
-    CatalogStore(spark, lake.catalog).commit(entries.select(*CATALOG_COLUMNS))
+    unlisted = new_marks.where("max_id is not null").join(catalog.select(GAME_KEY), GAME_KEY, "left_anti").select(
+        GAME_KEY, F.col("max_id").alias("last_review_retrieved"), F.array().cast("array<string>").alias("silver_paths"),
+        F.array().cast("array<string>").alias("processed_paths"))
+    CatalogStore(spark, lake.catalog).commit(entries.unionByName(unlisted, allowMissingColumns=True).select(*CATALOG_COLUMNS))

@@ -78,9 +78,9 @@ def marks(folder: str) -> dict:
     return best
 
 
-def walks(folder: str) -> dict:
+def walks(folder: str, table: str = "feed_pages") -> dict:
     by_walk = {}
-    for page in rows(folder, "feed_pages"):
+    for page in rows(folder, table):
         by_walk.setdefault((page["run_id"], page["appid"]), []).append(page)
     return {key: sorted(pages, key=lambda p: p["page_no"]) for key, pages in by_walk.items()}
 
@@ -131,10 +131,10 @@ def occurrences(pages: list) -> list:
     return [(p["page_no"], pos, r) for p in pages for pos, r in enumerate(page_reviews(p) or [])]
 
 
-def increment(folder: str, tracked: set | None = None) -> list:
+def increment(folder: str, tracked: set | None = None, table: str = "feed_pages", game_marks: dict | None = None) -> list:
     """Flat reviews an extraction keeps, with walk keys and position."""
-    game_marks, out = marks(folder), []
-    for (run_id, appid), pages in walks(folder).items():
+    game_marks, out = marks(folder) if game_marks is None else game_marks, []
+    for (run_id, appid), pages in walks(folder, table).items():
         if tracked is not None and appid not in tracked:
             continue
         for page_no, pos, review in until_mark(occurrences(cursor_kept(pages)), game_marks.get(appid, 0)):
