@@ -119,6 +119,14 @@ SELECT c.appid, CASE WHEN u.appid IS NOT NULL THEN u.name ELSE c.name END AS nam
 FROM c LEFT JOIN u ON c.appid = u.appid
 """
 
+# The catalog after one sync: documents updated from the history, and games that have none yet.
+SYNCED_CATALOG_SQL = f"""
+SELECT coalesce(u.appid, b.appid) AS appid, CASE WHEN u.appid IS NULL THEN b.name ELSE u.name END AS name,
+       CASE WHEN u.appid IS NULL THEN b.last_review_retrieved ELSE u.last_review_retrieved END AS last_review_retrieved,
+       coalesce(b.silver_paths, []) AS silver_paths, b.silver_last_modified, b.silver_size, u.appid IS NULL AS is_new
+FROM ({UPDATED_CATALOG_SQL}) u FULL JOIN ({BUILT_CATALOG_SQL}) b ON u.appid = b.appid
+"""
+
 
 def _documents(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, GAME_CATALOG)
@@ -206,3 +214,9 @@ def build_catalog(spark: SparkSession, tables: str) -> DataFrame:
     backfill.build_catalog(spark, read_table(spark, tables, REVIEW_HISTORY), read_table(spark, tables, SILVER_FILES),
                            lake)
     return CatalogStore(spark, lake.catalog).current()
+
+
+def sync_catalog(spark: SparkSession, tables: str) -> DataFrame:
+    """Brings the catalog documents up to date with the history and the Silver listing, as a new version."""
+    return backfill.sync_catalog(spark, read_table(spark, tables, REVIEW_HISTORY), read_table(spark, tables, GAME_CATALOG),
+                                 read_table(spark, tables, SILVER_FILES), Lake.fresh(spark, "sync-catalog"))

@@ -5,16 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reviewlake.functions.time import utc_date
+from reviewlake.operators import fans
 from reviewlake.schemas import GAME_KEY, UNIDENTIFIED_NAME
 from reviewlake.sources.tables import GAME_CATALOG, GOLD_REVIEWS, REVIEW_HISTORY, read_table
 
+# Each game's ten others with the largest share of common fans.
+LIKED_TOGETHER_SQL = """
+WITH likes AS (SELECT DISTINCT author_steamid AS author, app_id AS game FROM review_history
+               WHERE lower(recommended) = 'true' AND author_steamid IS NOT NULL AND app_id IS NOT NULL),
+     sizes AS (SELECT game, count(*) AS n FROM likes GROUP BY game),
+     common AS (SELECT a.game, b.game AS other, count(*) AS n_common FROM likes a JOIN likes b ON a.author = b.author AND a.game <> b.game
+                GROUP BY ALL),
+     scored AS (SELECT c.*, n_common / (s.n + o.n - n_common) AS similarity FROM common c JOIN sizes s ON c.game = s.game
+                JOIN sizes o ON c.other = o.game)
+SELECT CAST(game AS VARCHAR) AS appid, CAST(row_number() OVER best AS INTEGER) AS rank, CAST(other AS VARCHAR) AS other_appid, n_common, similarity
+FROM scored WINDOW best AS (PARTITION BY game ORDER BY similarity DESC, other) QUALIFY row_number() OVER best <= 10
+"""
+
 
 def gold_rating_trend(spark: SparkSession, tables: str) -> DataFrame:
     """Per game and week (its Monday), how many Gold reviews recommend the game or not.
 
     A review counts once however often it is stored, and in both numbers if its copies disagree.
     """
-    week = F.date_trunc("week", "timestamp_created").cast("date").alias("week")
+    week = F.trunc(utc_date("timestamp_created"), "week").alias("week")
     reviews = read_table(spark, tables, GOLD_REVIEWS).groupBy(GAME_KEY, week, "review_id").agg(
         F.bool_or("recommended").alias("yes"), F.bool_or(~F.col("recommended")).alias("no"))
     counts = reviews.groupBy(GAME_KEY, "week").agg(
@@ -45,3 +60,8 @@ def catalog_drift(spark: SparkSession, tables: str) -> DataFrame:
     lists = named.groupBy(GAME_KEY).agg(*[F.sort_array(F.collect_set(F.when(F.col("source") == s, F.col("name")))).alias(s) for s in sources])
     seen = F.filter(F.array(*sources), lambda names: F.size(names) > 0)
     return lists.where(F.size(F.array_distinct(seen)) > 1)
+
+
+def games_liked_together(spark: SparkSession, tables: str) -> DataFrame:
+    """For each game, the ten games most liked by the same people."""
+    return fans.games_liked_together(read_table(spark, tables, REVIEW_HISTORY))

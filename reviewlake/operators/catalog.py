@@ -135,6 +135,22 @@ def update_catalog(resolved: DataFrame, updates: DataFrame) -> DataFrame:
         F.greatest("last_review_retrieved", "_new_mark").alias("last_review_retrieved"))
 
 
+def sync_catalog(known: DataFrame, history: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Catalog entries brought up to date with the history and the listing of its files.
+
+    `known` has one row per game (appid, name, last_review_retrieved). A known game takes
+    the name of its history, if it has any, and its mark never falls. A game that only
+    the history or the listing has is new. File metadata always come from the listing.
+    """
+    old = known.select(GAME_KEY, F.col("name").alias("_name"), F.col("last_review_retrieved").alias("_mark"), F.lit(True).alias("_known"))
+    joined = old.join(names_and_marks(history), GAME_KEY, "full_outer").join(files_per_game(inventory), GAME_KEY, "full_outer")
+    return joined.select(
+        GAME_KEY, F.when(F.col("_known"), F.coalesce("name", "_name")).otherwise(clean_game_name("name")).alias("name"),
+        F.greatest("_mark", "last_review_retrieved").alias("last_review_retrieved"),
+        F.coalesce("silver_paths", _empty_paths()).alias("silver_paths"), "silver_last_modified", "silver_size",
+        F.col("_known").isNull().alias("is_new"))
+
+
 def record_processed(documents: DataFrame, pushes: DataFrame) -> DataFrame:
     """Each game's processed Silver paths from the push log, ascending with repeats; unknown games included."""
     known = documents.select(GAME_KEY).distinct().withColumn("known", F.lit(True))

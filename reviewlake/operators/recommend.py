@@ -12,7 +12,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.operators.history import history_to_gold
@@ -55,3 +55,27 @@ def predict(model: PipelineModel, reviews: DataFrame) -> DataFrame:
     scored = model.transform(features(reviews))
     return scored.select(GAME_KEY, "review_id", "recommended", (F.col("prediction") > 0.5).alias("predicted"),
                          vector_to_array("probability")[1].alias("probability"))
+
+
+def held_out_report(model: PipelineModel, held_out: DataFrame) -> dict[str, float | int | None]:
+    """Accuracy on labelled reviews that the model has not seen, beside that of always giving their commoner flag."""
+    row = model.transform(held_out).agg(
+        F.count("*").alias("n"), F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+        F.greatest(F.avg("label"), 1 - F.avg("label")).alias("commoner_flag")).first()
+    return row.asDict()
+
+
+def filled_rating_distribution(gold: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """Gold rows that recommend their game or not, where `model` fills missing flags from the reviews.
+
+    Without a model, a missing flag counts as a recommendation, the commoner one.
+    """
+    given = gold.where("recommended is not null").groupBy("recommended").agg(F.count("*").alias("n_given"))
+    missing = features(gold.where("recommended is null"))
+    predicted = (model.transform(missing).select((F.col("prediction") > 0.5).alias("recommended")) if model
+                 else missing.select(F.lit(True).alias("recommended")))
+    filled = predicted.groupBy("recommended").agg(F.count("*").alias("n_predicted"))
+    flags = gold.sparkSession.createDataFrame([(True,), (False,)], "recommended boolean")
+    counts = flags.join(given, "recommended", "left").join(filled, "recommended", "left").na.fill(0).withColumn(
+        "n", F.col("n_given") + F.col("n_predicted"))
+    return counts.withColumn("share", F.try_divide("n", F.sum("n").over(Window.partitionBy())))

@@ -3,6 +3,7 @@
 load_csv_dump  the dump's CSV files, in either layout -> load_history
 load_history   dump -> Silver history (by game), bad lines to a quarantine
 build_catalog  Silver history + its file listing -> a new catalog version
+sync_catalog   the newest version, the history and the listing -> a new catalog version
 backfill_gold  history of games with a usable name -> Gold, once per review
 """
 
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 from reviewlake.lake import Lake
 from reviewlake.operators import catalog as cat
 from reviewlake.operators import history as hist
-from reviewlake.operators.joins import keep_matching
+from reviewlake.operators.joins import keep_matching, measured
 from reviewlake.plans.gold import append_new_reviews
 from reviewlake.schemas import GAME_KEY, HISTORY_DDL, SILVER_HISTORY_COLUMNS, SILVER_HISTORY_DDL
 from reviewlake.sinks.tables import CatalogStore, overwrite_partitioned
@@ -91,6 +92,19 @@ def build_catalog(spark: SparkSession, history: DataFrame, listing: DataFrame, l
     return built
 
 
+def sync_catalog(spark: SparkSession, history: DataFrame, documents: DataFrame, listing: DataFrame, lake: Lake) -> DataFrame:
+    """Brings the lake's catalog up to date and commits it as a new version; returns its entries with `is_new`.
+
+    The newest version is what is known already; a lake without one starts from the catalog documents.
+    """
+    store = CatalogStore(spark, lake.catalog)
+    known = store.current() if store.versions() else cat.catalog_from_documents(documents)
+    synced = measured(cat.sync_catalog(known, history, cat.file_inventory(listing)))
+    store.commit(synced.join(known.select(GAME_KEY, "processed_paths"), GAME_KEY, "left").withColumn(
+        "processed_paths", F.coalesce("processed_paths", F.array().cast("array<string>"))))
+    return synced
+
+
 def selected_history(history: DataFrame, documents: DataFrame) -> DataFrame:
     """History lines of games whose catalog name selects them for Gold."""
     named = cat.named_games(cat.resolve_documents(documents)).select(GAME_KEY)

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from reviewlake.lake import Lake
 from reviewlake.operators import catalog as cat
+from reviewlake.plans import backfill
+from reviewlake.sinks.tables import CatalogStore
+from reviewlake.sources.tables import read_table
 
 UTC = dt.timezone.utc
 DOCS = "_id string, name string, appid string, last_review_retrieved bigint, silverPath string, " \
@@ -48,3 +52,13 @@ def test_register_and_build(spark):
     assert built["10"].name == "Não identificado" and built["10"].last_review_retrieved == 9
     assert built["20"].name == "Não identificado" and built["20"].silver_paths == ["s3a://s/history/app_id=20/a.parquet"]
     assert built["40"].name == "Alpha" and built["40"].silver_paths == [] and built["40"].processed_paths == []
+
+
+def test_a_second_sync_changes_only_is_new(spark, small_tables):
+    history, documents, listing = (read_table(spark, small_tables, name) for name in ("review_history", "game_catalog", "silver_files"))
+    lake = Lake.fresh(spark, "sync-twice")
+    first = backfill.sync_catalog(spark, history, documents, listing, lake)
+    second = backfill.sync_catalog(spark, history, documents, listing, lake)
+    assert first.where("is_new").count() > 0 and second.where("is_new").count() == 0
+    assert first.drop("is_new").exceptAll(second.drop("is_new")).isEmpty() and first.count() == second.count()
+    assert len(CatalogStore(spark, lake.catalog).versions()) == 2

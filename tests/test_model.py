@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from reviewlake.jobs import model as model_jobs
 from reviewlake.operators import recommend
 from reviewlake.sources.tables import read_table
 
@@ -52,3 +53,27 @@ def test_model_on_the_history_is_no_worse_than_the_majority_answer(spark, small_
     correct = scored.where(F.col("prediction") == F.col("label")).count()
     majority = max(held_out.where("recommended").count(), held_out.where("not recommended").count())
     assert correct >= majority - 0.02 * total
+
+
+def test_missing_flags_follow_a_word_that_decides(spark, tmp_path):
+    from reviewlake.schemas import GOLD_DDL, HISTORY_DDL
+
+    rng = random.Random(5)
+
+    def text(liked):
+        words = [rng.choice(NEUTRAL) for _ in range(6)] + (["splendid"] if liked else [])
+        rng.shuffle(words)
+        return " ".join(words)
+
+    lines = [(i, 10, "Game", i, "en", text(i % 2), 1609459200, 1609459200, "True" if i % 2 else "FALSE") + (None,) * 14 for i in range(1500)]
+    spark.createDataFrame(lines, HISTORY_DDL).write.parquet(f"{tmp_path}/review_history.parquet")
+    flags = [True, False, False] + [None] * 400
+    gold = [("10", "Game", i, "en") + (None,) * 5 + (text(i % 2), flag) + (None,) * 3 for i, flag in enumerate(flags)]
+    spark.createDataFrame(gold, GOLD_DDL).write.parquet(f"{tmp_path}/gold_reviews.parquet")
+    rows = {r.recommended: r for r in model_jobs.predicted_rating_distribution(spark, str(tmp_path)).collect()}
+    assert {flag: r.n_given for flag, r in rows.items()} == {True: 1, False: 2}
+    assert rows[True].n_predicted + rows[False].n_predicted == 400 and abs(rows[True].n_predicted - 200) <= 20
+    assert all(r.n == r.n_given + r.n_predicted and r.share == r.n / 403 for r in rows.values())
+    labelled = recommend.labelled_history(read_table(spark, str(tmp_path), "review_history"))
+    report = recommend.held_out_report(recommend.fit_recommender(labelled.where("review_id % 5 > 0")), labelled.where("review_id % 5 = 0"))
+    assert report["n"] == 300 and report["accuracy"] > 0.9 and report["commoner_flag"] == 0.5

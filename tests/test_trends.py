@@ -33,6 +33,16 @@ def test_rating_trend(spark, tables):
         ("1", first, 2, 1, 1, 0.5), ("1", second, 1, 1, 0, 1.0), ("2", None, 1, 0, 0, None), ("3", first, 1, 1, 0, 1.0)}
 
 
+def test_rating_trend_takes_weeks_in_utc(spark, tables):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    expected = rows(trends.gold_rating_trend(spark, tables))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert rows(trends.gold_rating_trend(spark, tables)) == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_length_profile(spark, tables):
     third = 1 / 3
     assert rows(trends.review_length_profile(spark, tables)) == {
