@@ -9,6 +9,7 @@ from the end gives the ids that merging pair by pair in rank order gives.
 from __future__ import annotations
 
 import json
+import re
 from array import array
 from collections.abc import Iterator
 
@@ -17,11 +18,17 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from reviewlake.llm.chunked_text import CACHE_PARTS, ChunkedEncoder
+from reviewlake.llm.workers import kept, slices
 from reviewlake.shipping import ship_by_value
 
-# How byte-level tokenizers split text into pieces before merging.
+# Pairs of tokens whose compatibility is remembered.
+KNOWN_PAIRS = 2_000_000
+# How byte-level tokenizers split text into pieces before merging. Character classes differ between Unicode versions, so
+# only texts of PLAIN characters are split by it here, and all others by the tokenizers library.
+PLAIN = re.compile("[\n\t -~À-ÖØ-öø-ſ]*")
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _START = -2
 _UNSET = -1
@@ -64,6 +71,8 @@ class PairEncoder:
             self._tokens.add_word(self.bytes_of[whole].decode("latin-1"), (whole, len(self.bytes_of[whole])))
         self._tokens.make_automaton()
         self._pieces = regex.compile(PIECES)
+        self._letters = letters
+        self._library_pieces = ByteLevel(add_prefix_space=False).pre_tokenize_str
         self._sizes = {i: len(b) for i, b in self.bytes_of.items()}
         self._known: dict[str, bytes] = {}
 
@@ -89,9 +98,14 @@ class PairEncoder:
                 return False
             a, a_until = self._halves[a][1], self._born[a]
 
+    def _split(self, text: str) -> list[str]:
+        if PLAIN.fullmatch(text):
+            return self._pieces.findall(text)
+        return [bytes(map(self._letters.__getitem__, piece)).decode() for piece, _ in self._library_pieces(text)]
+
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers. Pieces seen before come from a bounded cache."""
-        split = [self._pieces.findall(t) for t in texts]
+        split = [self._split(t) for t in texts]
         known = self._known
         new = {p for pieces in split for p in pieces if p not in known}
         if len(known) > CACHE_PARTS:
@@ -111,6 +125,8 @@ class PairEncoder:
             last[stop] = _START
             stop += len(p) + 1
         apart = self._apart
+        if len(apart) > KNOWN_PAIRS:
+            apart.clear()
         for end, (token, size) in self._tokens.iter(line):
             end += 1
             if last[end] == _UNSET:
@@ -137,49 +153,47 @@ class PairEncoder:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
 
 
-def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
-    """(doc_id, ids): the token ids of every document's text.
-
-    `tokenizer` is the path of a tokenizer's JSON file on the submitting machine. A
-    null or empty text has no ids. Rows keep their doc_id as it is, null or repeated;
-    other columns are ignored.
-    """
+def _both_ways(documents: DataFrame, tokenizer: str, decode: bool) -> DataFrame:
+    """(doc_id, ids), and the text that the ids stand for if `decode`."""
     with open(tokenizer, encoding="utf-8") as file:
-        spec = documents.sparkSession.sparkContext.broadcast(file.read())
+        shared = documents.sparkSession.sparkContext.broadcast({"spec": file.read()})
+
+    def build(given: dict) -> tuple[PairEncoder, ChunkedEncoder]:
+        pairs = PairEncoder(given["spec"])
+        return pairs, ChunkedEncoder(pairs.encode_all, pairs.special)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = PairEncoder(spec.value)
-        encoder = ChunkedEncoder(pairs.encode_all, pairs.special)
+        pairs, encoder = kept(shared, build)
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
+            for part in slices(batch):
                 ids = [encoder.encode(t or "").view("<i4") for t in part.column("text").to_pylist()]
-                yield pa.record_batch([part.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))],
-                                      names=["doc_id", "ids"])
+                columns = [part.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))]
+                if decode:
+                    columns.append(pa.array([pairs.decode(i.tolist()) for i in ids], pa.string()))
+                yield pa.record_batch(columns, names=["doc_id", "ids", "text"][:len(columns)])
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>")
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>" + ", text string" * decode)
 
 
-def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
-    """(doc_id, ids, text): the text that the token ids stand for."""
-    with open(tokenizer, encoding="utf-8") as file:
-        spec = encoded.sparkSession.sparkContext.broadcast(file.read())
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = PairEncoder(spec.value)
-        for batch in batches:
-            texts = [pairs.decode(ids.as_py() or []) for ids in batch.column("ids")]
-            yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
+def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
+    """(doc_id, ids): the token ids of every document's text.
 
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
+    `tokenizer` is the path of a tokenizer's JSON file on the submitting machine. A
+    null or empty text has no ids. Rows keep their doc_id as it is, null or repeated;
+    other columns are ignored.
+    """
+    return _both_ways(documents, tokenizer, False)
 
 
 def encoding_digests(documents: DataFrame, tokenizer: str) -> DataFrame:
-    """(doc_id, n_tokens, ids_sha256, decoded_sha256): a round trip of every document, as digests to compare."""
-    decoded = decode_documents(encode_documents(documents, tokenizer), tokenizer)
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                          F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-                          F.sha2(F.col("text"), 256).alias("decoded_sha256"))
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256): a round trip of every document, as digests to compare.
+
+    Null and empty texts, ids and other columns are handled as in `encode_documents`.
+    """
+    return _both_ways(documents, tokenizer, True).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(F.col("text"), 256).alias("decoded_sha256"))
 
 
 ship_by_value(__name__)

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+from array import array
 
 import pytest
 from tokenizers import Tokenizer
@@ -51,3 +52,11 @@ def test_digests_of_null_empty_and_repeated_rows(spark):
     assert got == {(1, 0, digest("")), (2, 0, digest("")), (3, 4, digest("to be or not")), (None, 1, digest("x"))}
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert encoding_digests(empty, FILE).collect() == []
+
+
+def test_every_character_is_classed_as_the_library_does(pairs):
+    library = Tokenizer.from_file(FILE)
+    # One line for each code point, before a contraction; surrogates are no text.
+    texts = [chr(c) + "'s" for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    expected = library.encode_batch_fast(texts, add_special_tokens=False)
+    assert [text for text, e, ids in zip(texts, expected, pairs.encode_all(texts)) if array("I", ids).tolist() != e.ids] == []
