@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 from reviewlake.lake import fresh_folder
 from reviewlake.llm.chunked_text import ChunkedEncoder
-from reviewlake.llm.stored import stored
+from reviewlake.llm.workers import kept, slices
 from reviewlake.shipping import ship_by_value
 
 # Ids after which a block is closed.
@@ -30,6 +30,9 @@ BLOCK_IDS = 16_384
 FITTING = 0.9
 _BLOCK = ("part int, first long, low long, width int, n int, packed binary, odd_at binary, odd binary, "
           "doc_ids array<long>, sizes array<int>")
+_BLOCK_SCHEMA = pa.schema([("part", pa.int32()), ("first", pa.int64()), ("low", pa.int64()), ("width", pa.int32()),
+                           ("n", pa.int32()), ("packed", pa.binary()), ("odd_at", pa.binary()), ("odd", pa.binary()),
+                           ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32()))])
 
 
 def pack(ids: np.ndarray) -> dict:
@@ -54,63 +57,50 @@ def unpack(block: dict) -> np.ndarray:
     return rest + np.uint32(block["low"])
 
 
-def tokenize(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """(doc_id, wide, ids): every text's ids and the end id, as little-endian integers. A null text is empty.
+def _encoder(given: dict) -> ChunkedEncoder:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+    library = Tokenizer.from_str(given["spec"])
+    special = {t.content: i for i, t in library.get_added_tokens_decoder().items()}
+    return ChunkedEncoder(lambda texts: [array("I", e.ids).tobytes() for e in library.encode_batch_fast(
+        texts, add_special_tokens=False)], special)
 
-    Ids take 2 bytes each where all of a document's fit, else 4 (`wide`).
-    """
-    with open(tokenizer, encoding="utf-8") as file:
-        spec = documents.sparkSession.sparkContext.broadcast(file.read())
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
-        library = Tokenizer.from_str(spec.value)
-        special = {t.content: i for i, t in library.get_added_tokens_decoder().items()}
-        encoder = ChunkedEncoder(lambda texts: [array("I", e.ids).tobytes() for e in library.encode_batch_fast(
-            texts, add_special_tokens=False)], special)
-        for batch in batches:
-            ids = [np.append(encoder.encode(t or ""), np.uint32(end_id)) for t in batch.column("text").to_pylist()]
-            wide = [bool(i.max() >> 16) for i in ids]
-            packed = [i.astype("<u4" if w else "<u2").tobytes() for i, w in zip(ids, wide)]
-            yield pa.record_batch([batch.column("doc_id"), pa.array(wide), pa.array(packed, pa.binary())],
-                                  names=["doc_id", "wide", "ids"])
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, wide boolean, ids binary")
+def write_token_files(documents: DataFrame, tokenizer: str, end_id: int, path: str) -> None:
+    """Writes the ids of every text, and `end_id` after each, below `path` in ascending doc_id order, null first.
 
-
-def write_token_files(tokens: DataFrame, path: str) -> None:
-    """Writes (doc_id, wide, ids) below `path` in ascending doc_id order, null first."""
+    Texts are put in order before they are encoded, so ids are written once and never shuffled.
+    """
+    with open(tokenizer, encoding="utf-8") as file:
+        shared = documents.sparkSession.sparkContext.broadcast({"spec": file.read()})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = None
+        encoder = kept(shared, _encoder)
         held: list[np.ndarray] = []
         doc_ids: list[int] = []
-        first = size = part = 0
+        first = size = 0
+        part = None
 
         def block() -> pa.RecordBatch:
-            row = {"part": part, "first": first, **pack(np.concatenate(held).astype(np.uint32)),
-                   "doc_ids": doc_ids, "sizes": [len(i) for i in held]}
-            return pa.RecordBatch.from_pylist([row], schema=schema)
+            row = {"part": part, "first": first, **pack(np.concatenate(held)), "doc_ids": doc_ids, "sizes": [len(i) for i in held]}
+            return pa.RecordBatch.from_pylist([row], schema=_BLOCK_SCHEMA)
 
-        schema = pa.schema([("part", pa.int32()), ("first", pa.int64()), ("low", pa.int64()), ("width", pa.int32()),
-                            ("n", pa.int32()), ("packed", pa.binary()), ("odd_at", pa.binary()), ("odd", pa.binary()),
-                            ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32()))])
         for batch in batches:
-            for part, doc_id, wide, ids in zip(*(column.to_pylist() for column in batch.columns)):
-                held.append(np.frombuffer(ids, "<u4" if wide else "<u2"))
-                doc_ids.append(doc_id)
-                size += len(held[-1])
-                if size >= BLOCK_IDS:
-                    yield block()
-                    first, size, held, doc_ids = first + size, 0, [], []
+            for some in slices(batch):
+                for part, doc_id, text in zip(*(column.to_pylist() for column in some.columns)):
+                    held.append(np.append(encoder.encode(text or ""), np.uint32(end_id)))
+                    doc_ids.append(doc_id)
+                    size += len(held[-1])
+                    if size >= BLOCK_IDS:
+                        yield block()
+                        first, size, held, doc_ids = first + size, 0, [], []
         if held:
             yield block()
 
-    parts = int(tokens.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (tokens.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "ids")
-               .select(F.spark_partition_id().alias("part"), "doc_id", "wide", "ids"))
+    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = (documents.select("doc_id", "text").repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
+               .select(F.spark_partition_id().alias("part"), "doc_id", "text"))
     ordered.mapInArrow(run, _BLOCK).write.parquet(f"{path}/blocks")
-    sizes = (tokens.sparkSession.read.parquet(f"{path}/blocks").groupBy("part").agg(F.sum("n").alias("n")))
+    sizes = documents.sparkSession.read.parquet(f"{path}/blocks").groupBy("part").agg(F.sum("n").alias("n"))
     # One row for each part, so one task can order them.
     before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     sizes.select("part", F.coalesce(before, F.lit(0)).alias("before")).write.parquet(f"{path}/index")
@@ -135,10 +125,14 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def token_file_digests(documents: DataFrame, tokenizer: str, end_id: int = 2) -> DataFrame:
-    """(doc_id, start, n_tokens, ids_crc32) of every document, read back from the token files it is written to."""
+    """(doc_id, start, n_tokens, ids_crc32) of every document, read back from the token files it is written to.
+
+    A null text counts as empty. Rows without a doc_id come first; repeated ones follow
+    each other in the order of their texts. Other columns are ignored.
+    """
     spark = documents.sparkSession
     path = fresh_folder(spark, "token-files")
-    write_token_files(stored(tokenize(documents, tokenizer, end_id), "tokens"), path)
+    write_token_files(documents, tokenizer, end_id, path)
     return read_token_files(spark, path).select(
         "doc_id", "start", F.expr("cast(length(ids) / 4 as long)").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
