@@ -52,11 +52,24 @@ def _possible(documents: DataFrame, percent: int, size: int) -> DataFrame:
         return np.concatenate([*heads, np.zeros(0, np.uint64)]), np.repeat(ids, [len(h) for h in heads])
 
     def finish(refs: np.ndarray) -> pa.Table:
+        # Packed by document part, so that a key bucket does not answer with a row for each document.
         ids, counts = np.unique(refs, return_counts=True)
+        part = (mix(ids.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        cuts = np.flatnonzero(np.diff(part[order], prepend=-1))
+        return pa.table({"part": pa.array(part[order][cuts]), "found": pa.array(
+            [np.stack([ids[some], counts[some]]).astype(np.int64).tobytes() for some in np.split(order, cuts[1:])][:len(cuts)], pa.binary())})
+
+    def add_up(packed: pa.Table) -> pa.Table:
+        found = np.concatenate([np.frombuffer(f, np.int64).reshape(2, -1) for f in packed["found"].to_pylist()], axis=1)
+        ids, place = np.unique(found[0], return_inverse=True)
+        counts = np.zeros(len(ids), np.int64)
+        np.add.at(counts, place, found[1])
         return pa.table({"doc_id": ids, "shared": counts})
 
-    found = shared_refs(documents, emit, np.dtype(np.int64), finish, "doc_id long, shared long")
-    return found.groupBy("doc_id").agg(F.sum("shared").alias("shared"))
+    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return shared_refs(documents, emit, np.dtype(np.int64), finish, "part long, found binary").groupBy("part").applyInArrow(
+        add_up, "doc_id long, shared long")
 
 
 def shingle_table(documents: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:

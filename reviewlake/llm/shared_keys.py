@@ -8,15 +8,19 @@ hold it, so a key in a third of all documents costs its bucket one entry a task.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from reviewlake.llm.workers import slices
 from reviewlake.shipping import ship_by_value
 
 # Keys a task holds before it packs and sends them.
-KEYS_PER_FLUSH = 2_000_000
+KEYS_PER_FLUSH = 500_000
+# Key buckets for each shuffle partition; a task holds one bucket at a time.
+BUCKETS_PER_PARTITION = 4
 _PACKED = pa.schema([("bucket", pa.int32()), ("keys", pa.binary()), ("refs", pa.binary())])
 
 
@@ -55,33 +59,36 @@ def shared_refs(df: DataFrame, emit: Callable[[pa.RecordBatch], tuple[np.ndarray
     key occurred; `finish` gets the shared ones of one key bucket at a time, in
     parts, and returns rows of `schema`.
     """
-    buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = BUCKETS_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            held.append(emit(batch))
-            size += len(held[-1][0])
-            if size >= KEYS_PER_FLUSH:
-                yield from _pack(*map(np.concatenate, zip(*held)), buckets)
-                held, size = [], 0
+            for part in slices(batch):
+                held.append(emit(part))
+                size += len(held[-1][0])
+                if size >= KEYS_PER_FLUSH:
+                    keys, refs = map(np.concatenate, zip(*held))
+                    held, size = [], 0
+                    yield from _pack(keys, refs, buckets)
         if size:
             yield from _pack(*map(np.concatenate, zip(*held)), buckets)
 
     def meet(packed: pa.Table) -> pa.Table:
         keys, refs, told, done = [], [], [], []
-        for k, r in zip(packed["keys"].to_pylist(), packed["refs"].to_pylist()):
-            if not k:
+        for k, r in zip(*(chain.from_iterable(chunk for chunk in packed[name].chunks) for name in ("keys", "refs"))):
+            k, r = k.as_buffer(), r.as_buffer()  # no copies
+            if not k.size:
                 done.append(np.frombuffer(r, ref_type))
-            elif not r:
+            elif not r.size:
                 told.append(np.frombuffer(k, np.uint64))
             else:
                 keys.append(np.frombuffer(k, np.uint64))
                 refs.append(np.frombuffer(r, ref_type))
         if keys:
-            every = np.concatenate(keys)
-            order = np.argsort(every, kind="stable")
-            ordered = every[order]
+            ordered = np.concatenate(keys)
+            order = np.argsort(ordered, kind="stable")
+            ordered = ordered[order]
             shared = np.zeros(len(ordered), bool)
             same = ordered[1:] == ordered[:-1]
             shared[1:] |= same
