@@ -15,38 +15,28 @@ import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructType
 
 from reviewlake.llm.text_arrays import winnow
+from reviewlake.llm.workers import slices
 from reviewlake.shipping import ship_by_value
 
 GRAM = 12
 WINDOW = 12
-# Texts whose hashes are held at a time.
-TEXTS = 500
+# Bytes of text whose hashes are held at a time; hashes and positions take about three times as many.
+SLICE = 2 << 20
 
 
-def fingerprint_documents(documents: DataFrame, gram: int = GRAM, window: int = WINDOW, keep: tuple[str, ...] = ()) -> DataFrame:
-    """(doc_id, hashes, positions): the chosen hashes of every text and the byte offsets they start at.
-
-    Columns named in `keep` stay, after doc_id. Rows keep their order.
-    """
-    names = ["doc_id", *keep]
-    kinds = StructType([documents.schema[name] for name in names])
-    for name in ("hashes", "positions"):
-        kinds = kinds.add(name, ArrayType(LongType()))
+def fingerprint_documents(documents: DataFrame, gram: int = GRAM, window: int = WINDOW) -> DataFrame:
+    """(doc_id, hashes, positions): the chosen hashes of every text and the byte offsets they start at."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), TEXTS):
-                part = batch.slice(at, TEXTS)
+            for part in slices(batch, limit=SLICE):
                 chosen = [winnow((t or "").encode(), gram, window) for t in part.column("text").to_pylist()]
-                yield pa.record_batch([*(part.column(name) for name in names),
-                                       pa.array([h.view(np.int64) for h, _ in chosen], pa.list_(pa.int64())),
-                                       pa.array([p for _, p in chosen], pa.list_(pa.int64()))],
-                                      names=[*names, "hashes", "positions"])
+                yield pa.record_batch([part.column("doc_id"), pa.array([h.view(np.int64) for h, _ in chosen], pa.list_(pa.int64())),
+                                       pa.array([p for _, p in chosen], pa.list_(pa.int64()))], names=["doc_id", "hashes", "positions"])
 
-    return documents.select(*names, "text").mapInArrow(run, kinds)
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, hashes array<long>, positions array<long>")
 
 
 def digest(distinct: np.ndarray) -> str:
@@ -82,73 +72,41 @@ def with_following(documents: DataFrame) -> DataFrame:
     return both.repartition(parts, "part").sortWithinPartitions("part", "copy", "doc_id", F.coalesce("text", F.lit("")))
 
 
-def with_edits(documents: DataFrame) -> DataFrame:
-    """(doc_id, kind, n_chars, edited_sha256, text): each "own" text, then its "edited" one, then the next document's.
-
-    A text that only follows the last one of its part has the kind "next".
-    """
-    names = ["doc_id", "kind", "n_chars", "edited_sha256", "text"]
-    kinds = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string()]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            for at in range(0, len(batch), TEXTS):
-                rows = []
-                for _, copy, doc_id, text in zip(*(c.to_pylist() for c in batch.slice(at, TEXTS).columns)):
-                    text = text or ""
-                    if held:
-                        own_id, own = held
-                        half = len(own) // 2
-                        edited = own[:len(own) - half] + text[:half]
-                        rows.append((own_id, "edited", len(own), hashlib.sha256(edited.encode()).hexdigest(), edited))
-                    rows.append((doc_id, "next" if copy else "own", None, None, text))
-                    held = None if copy else (doc_id, text)
-                yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
-
-    return with_following(documents).mapInArrow(
-        run, "doc_id long, kind string, n_chars long, edited_sha256 string, text string")
-
-
-def edit_likeness(documents: DataFrame) -> DataFrame:
+def edit_likeness(documents: DataFrame, gram: int = GRAM, window: int = WINDOW) -> DataFrame:
     """How far each document's fingerprint follows an edit of its text.
 
     The edited text has its second half replaced by the start of the next document.
     Returns doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
     near_edited, near_next, and the text's chosen hashes with their positions.
     Fingerprints and likeness stand for all distinct hashes of a text. A null text is
-    empty. Rows without a doc_id have no place in the order and are left out.
+    empty. Rows without a doc_id have no place in the order and are left out; rows that
+    repeat one follow each other in the order of their texts. Other columns are ignored.
     """
     names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "hashes", "positions"]
     many = pa.list_(pa.int64())
     kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64(), many, many]
 
-    def lists(column: pa.ListArray) -> list[np.ndarray]:
-        values, offsets = column.values.to_numpy(), column.offsets.to_numpy()
-        return [values[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = edited = None
+        own = None  # the last document, which waits for the text after it
         for batch in batches:
-            for at in range(0, len(batch), TEXTS):
-                part = batch.slice(at, TEXTS)
+            for part in slices(batch, limit=SLICE):
                 rows = []
-                for doc_id, kind, n_chars, sha, hashes, positions in zip(
-                        *(part.column(i).to_pylist() for i in range(4)), lists(part.column(4)), lists(part.column(5))):
+                for _, copy, doc_id, text in zip(*(c.to_pylist() for c in part.columns)):
+                    text = text or ""
+                    hashes, positions = winnow(text.encode(), gram, window)
                     distinct = np.unique(hashes)
-                    if kind == "edited":
-                        edited = n_chars, sha, distinct
-                        continue
                     if own:
-                        own_id, mark, *places = own
-                        size, edited_sha, other = edited
-                        rows.append((own_id, size, edited_sha, digest(mark), digest(other), likeness(mark, other),
-                                     likeness(mark, distinct), *places))
-                    own = None if kind == "next" else (doc_id, distinct, hashes, positions)
+                        own_id, before, mark, *places = own
+                        half = len(before) // 2
+                        edited = (before[:len(before) - half] + text[:half]).encode()
+                        other = np.unique(winnow(edited, gram, window)[0])
+                        rows.append((own_id, len(before), hashlib.sha256(edited).hexdigest(), digest(mark), digest(other),
+                                     likeness(mark, other), likeness(mark, distinct), *places))
+                    own = None if copy else (doc_id, text, distinct, hashes.view(np.int64), positions)
                 if rows:
                     yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
-    return fingerprint_documents(with_edits(documents), keep=("kind", "n_chars", "edited_sha256")).mapInArrow(
+    return with_following(documents).mapInArrow(
         run, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
              "near_edited double, near_next double, hashes array<long>, positions array<long>")
 
