@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from reviewlake.llm.shared_keys import shared_refs
 from reviewlake.llm.stored import discard, stored
 from reviewlake.llm.text_arrays import hash_spans, mix, winnow_windows
+from reviewlake.llm.workers import slices
 from reviewlake.shipping import ship_by_value
 
 LENGTH = 50
@@ -34,6 +35,8 @@ LENGTH = 50
 GRAM = 22
 # Suffixes that are sorted at a time.
 BUCKET_SUFFIXES = 2_000_000
+# Sorts for each shuffle partition; a task holds the strings of one at a time.
+SORTS_PER_PARTITION = 16
 # Different surroundings of one run that are sorted together at most.
 SURROUNDINGS = 1000
 # Of every 3 positions the first 2 are numbered. STEPS[r][s]: bytes after which suffixes at places r and s modulo 3 both meet one.
@@ -111,13 +114,22 @@ def _tied(ordered: np.ndarray) -> np.ndarray:
 _REF = np.dtype([("doc", "<i8"), ("at", "<u4")])
 
 
+def _one_each(documents: DataFrame) -> DataFrame:
+    """`documents` (doc_id, text) with one row for each doc_id: the first of its texts, null last."""
+    repeated = stored(documents.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    if repeated.isEmpty():
+        return documents
+    return documents.join(repeated, "doc_id", "left_anti").union(
+        documents.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text")))
+
+
 def _copies(documents: DataFrame) -> DataFrame:
-    """(doc_id, size): the documents whose whole text an earlier one has."""
-    texts = documents.where("text is not null").select("doc_id", F.md5(F.col("text").cast("binary")).alias("text"),
+    """(doc_id, searched, size): the documents whose whole text an earlier one has."""
+    texts = documents.where("text is not null").select("doc_id", F.xxhash64("text").alias("searched"), F.md5(F.col("text").cast("binary")).alias("text"),
                                                        F.octet_length("text").cast("long").alias("size"))
     # Stored, so that a join with a large group of copies can be split.
     first = stored(texts.groupBy("text").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1"), "first")
-    return texts.join(first, "text").where("doc_id > first").select("doc_id", "size").distinct()
+    return texts.join(first, "text").where("doc_id > first").select("doc_id", "searched", "size")
 
 
 def _repeating(documents: DataFrame, length: int) -> DataFrame:
@@ -149,10 +161,10 @@ def _repeating(documents: DataFrame, length: int) -> DataFrame:
 def _contexts(live: DataFrame, length: int, whole: bool) -> DataFrame:
     """One row for each repeating run: the bytes of all strings that chose it (`whole`), or only where they start."""
     window = length - GRAM + 1
-    names = ["run", "context", "doc_id", "bytes"] if whole else ["context", "doc_id", "first", "n"]
+    names = ["run", "context", "doc_id", "bytes"] if whole else ["run", "context", "doc_id", "first", "n"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             for doc, text, runs in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "runs"))):
                 data = text.encode()
                 hashes, at, first = winnow_windows(data, GRAM, window)
@@ -161,25 +173,25 @@ def _contexts(live: DataFrame, length: int, whole: bool) -> DataFrame:
                 begin, end = first[chosen], last[chosen] + length - 1
                 context = pa.array(hash_spans(data, begin, end).view(np.int64))
                 ids = pa.array(np.full(len(chosen), doc))
-                columns = ([pa.array(hashes[chosen].view(np.int64)), context, ids, pa.array([data[a:b] for a, b in zip(begin, end)], pa.binary())] if whole else
-                           [context, ids, pa.array(first[chosen]), pa.array((last - first)[chosen])])
-                yield pa.record_batch(columns, names=names)
+                columns = ([pa.array([data[a:b] for a, b in zip(begin, end)], pa.binary())] if whole else
+                           [pa.array(first[chosen]), pa.array((last - first)[chosen])])
+                yield pa.record_batch([pa.array(hashes[chosen].view(np.int64)), context, ids, *columns], names=names)
 
     return live.mapInArrow(run, "run long, context long, doc_id long, bytes binary" if whole else
-                           "context long, doc_id long, first long, n long")
+                           "run long, context long, doc_id long, first long, n long")
 
 
 def _common_owners(surroundings: DataFrame, length: int) -> DataFrame:
-    """(context, owner, own) as from sorting, where each string meets its equals alone."""
+    """(run, context, owner, own) as from sorting, where each string meets its equals alone."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 1000):
-                rows = [(context, doc, i, data[i:i + length])
-                        for context, doc, data in zip(*(c.to_pylist() for c in batch.slice(at, 1000).columns))
+                rows = [(run, context, doc, i, data[i:i + length])
+                        for run, context, doc, data in zip(*(c.to_pylist() for c in batch.slice(at, 1000).columns))
                         for i in range(len(data) - length + 1)]
-                yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int32(), pa.binary()))],
-                                      names=["context", "doc_id", "at", "string"])
+                yield pa.record_batch([pa.array(c, k) for c, k in zip(
+                    zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()))], names=["run", "context", "doc_id", "at", "string"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -188,26 +200,27 @@ def _common_owners(surroundings: DataFrame, length: int) -> DataFrame:
                 gone = np.zeros(max(places, default=-1) + 1, bool)
                 gone[places] = True
                 own.append(np.packbits(gone).tobytes())
-            yield pa.record_batch([batch.column("context"), batch.column("owner"), pa.array(own, pa.binary())],
-                                  names=["context", "owner", "own"])
+            yield pa.record_batch([*(batch.column(c) for c in ("run", "context", "owner")), pa.array(own, pa.binary())],
+                                  names=["run", "context", "owner", "own"])
 
-    strings = surroundings.select("context", "doc_id", "bytes").mapInArrow(split, "context long, doc_id long, at int, string binary")
+    strings = surroundings.select("run", "context", "doc_id", "bytes").mapInArrow(split, "run long, context long, doc_id long, at int, string binary")
     # Stored, so that a join with a very common string can be split.
     first = stored(strings.groupBy("string").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
                    .where("first < last").select("string", "first"), "strings")
-    return strings.join(first, "string", "left").groupBy("context").agg(
+    return strings.join(first, "string", "left").groupBy("run", "context").agg(
         F.min("doc_id").alias("owner"), F.collect_list(F.when(F.col("doc_id") > F.col("first"), F.col("at"))).alias("places")).mapInArrow(
-        pack, "context long, owner long, own binary")
+        pack, "run long, context long, owner long, own binary")
 
 
 def removed_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
-    """(doc_id, kept, n_removed, n_spans) for every document that loses bytes.
+    """(doc_id, searched, kept, n_removed, n_spans) for every document that loses bytes.
 
-    `kept` holds the remaining UTF-8 bytes, and `n_spans` counts the maximal removed
-    runs. Null and short texts lose nothing. Rows without a doc_id keep their text
-    and take it from nobody. Rows of equal doc_id do not take from each other.
+    `searched` is the hash of its text, `kept` holds the remaining UTF-8 bytes, and
+    `n_spans` counts the maximal removed runs. Null and short texts lose nothing. Rows without a doc_id keep their text
+    and take it from nobody. Rows of equal doc_id are one document, with the first of
+    their texts in order; a row with another text loses nothing. Other columns are ignored.
     """
-    known = documents.where("doc_id is not null").select("doc_id", "text")
+    known = _one_each(documents.where("doc_id is not null").select("doc_id", "text"))
     copies = stored(_copies(known), "copies")
     texts = stored(known.join(copies, "doc_id", "left_anti").where(F.octet_length("text") >= length), "texts")
     live = stored(_repeating(texts, length), "repeating")
@@ -216,7 +229,7 @@ def removed_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     distinct = stored(_contexts(live, length, True).groupBy("run", "context").agg(
         F.min("doc_id").alias("doc_id"), F.first("bytes").alias("bytes")), "surroundings")
     common = stored(distinct.groupBy("run").count().where(F.col("count") > SURROUNDINGS).select("run"), "common")
-    parts = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = SORTS_PER_PARTITION * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def sort_part(rows: pa.Table) -> pa.Table:
         runs, owner = rows["run"].to_numpy(), rows["doc_id"].to_numpy()
@@ -234,22 +247,24 @@ def removed_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
             gone = earliest_owner(np.frombuffer(b"".join(spans), np.uint8), starts, owners, length) < owners
             for i, part in zip(several, np.split(gone, np.cumsum(counts)[:-1])):
                 own[i] = np.packbits(part).tobytes() if part.any() else b""
-        return pa.table({"context": rows["context"], "owner": rows["doc_id"], "own": pa.array(own, pa.binary())})
+        return pa.table({"run": rows["run"], "context": rows["context"], "owner": rows["doc_id"], "own": pa.array(own, pa.binary())})
 
     owners = distinct.join(common, "run", "left_anti").groupBy(F.pmod("run", F.lit(parts)).alias("part")).applyInArrow(
-        sort_part, "context long, owner long, own binary")
+        sort_part, "run long, context long, owner long, own binary")
     if not common.isEmpty():
         owners = owners.union(_common_owners(distinct.join(common, "run", "left_semi"), length))
     owners = stored(owners, "owners")
     discard(distinct)
-    spots = _contexts(live, length, False).join(owners, "context").where("doc_id > owner or length(own) > 0")
+    discard(common)
+    spots = _contexts(live, length, False).join(owners, ["run", "context"]).where("doc_id > owner or length(own) > 0")
     marks = stored(spots.groupBy("doc_id").agg(F.collect_list(F.struct(
         "first", "n", F.when(F.col("doc_id") > F.col("owner"), None).otherwise(F.col("own")).alias("own"))).alias("marks")), "marks")
+    discard(owners)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             rows = []
-            for doc, text, spots in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "marks"))):
+            for doc, searched, text, spots in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "searched", "text", "marks"))):
                 data = np.frombuffer(text.encode(), np.uint8)
                 edge = np.zeros(len(data) + 1, np.int64)
                 whole = [(spot["first"], spot["first"] + spot["n"] - 1 + length) for spot in spots if spot["own"] is None]
@@ -264,35 +279,37 @@ def removed_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
                 np.subtract.at(edge, np.array(ends, np.int64), 1)
                 gone = np.cumsum(edge[:-1]) > 0
                 spans = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
-                rows.append((doc, data[~gone].tobytes(), int(gone.sum()), spans))
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.binary(), pa.int64(), pa.int64()))],
-                                  names=["doc_id", "kept", "n_removed", "n_spans"])
+                rows.append((doc, searched, data[~gone].tobytes(), int(gone.sum()), spans))
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(
+                zip(*rows), (pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()))], names=["doc_id", "searched", "kept", "n_removed", "n_spans"])
 
-    partly = live.select("doc_id", "text").join(marks, "doc_id").mapInArrow(
-        cut, "doc_id long, kept binary, n_removed long, n_spans long")
+    partly = live.select("doc_id", F.xxhash64("text").alias("searched"), "text").join(marks, "doc_id").mapInArrow(
+        cut, "doc_id long, searched long, kept binary, n_removed long, n_spans long")
     return partly.union(copies.where(F.col("size") >= length).select(
-        "doc_id", F.lit(b"").alias("kept"), F.col("size").alias("n_removed"), F.lit(1).cast("long").alias("n_spans")))
+        "doc_id", "searched", F.lit(b"").alias("kept"), F.col("size").alias("n_removed"), F.lit(1).cast("long").alias("n_spans")))
 
 
 def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """`documents` (doc_id, text, n_chars and others) with repeated passages cut from their texts.
 
-    A character that loses one of its bytes goes whole.
+    A character that loses one of its bytes goes whole. Null texts and rows without a
+    doc_id stay as they are; for rows that repeat a doc_id see `removed_passages`.
     """
-    cut = removed_passages(documents, length).select("doc_id", F.try_validate_utf8(F.col("kept").cast("string")).alias("valid"), "kept")
-    rest = cut.select("doc_id", F.coalesce("valid", F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\uFFFD", "")).alias("kept"))
-    text = F.coalesce("kept", "text")
-    changed = documents.join(rest, "doc_id", "left")
-    return changed.withColumns({"n_chars": F.when(F.col("kept").isNull(), F.col("n_chars")).otherwise(F.length("kept")),
-                                "text": text}).select(documents.columns)
+    kept = F.col("kept").cast("string")
+    whole = F.regexp_replace(F.make_valid_utf8(kept), "\uFFFD", "")
+    cut = removed_passages(documents, length).select(
+        "doc_id", F.col("searched").alias("_searched"), F.coalesce(F.try_validate_utf8(kept), whole).alias("_kept"))
+    changed = documents.withColumn("_searched", F.xxhash64("text")).join(cut, ["doc_id", "_searched"], "left")
+    return changed.withColumns({"n_chars": F.when(F.col("_kept").isNull(), F.col("n_chars")).otherwise(F.length("_kept")),
+                                "text": F.coalesce("_kept", "text")}).select(documents.columns)
 
 
 def removal_digests(documents: DataFrame, length: int = LENGTH) -> DataFrame:
-    """(doc_id, n_bytes, n_removed, n_spans, kept_sha256) for every document."""
+    """(doc_id, n_bytes, n_removed, n_spans, kept_sha256) for every document, one row for each of its rows."""
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    whole = documents.select("doc_id", F.length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("sha"))
-    cut = removed_passages(documents, length).select("doc_id", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept"))
-    return whole.join(cut, "doc_id", "left").select(
+    whole = documents.select("doc_id", F.xxhash64("text").alias("searched"), F.length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("sha"))
+    cut = removed_passages(documents, length).select("doc_id", "searched", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept"))
+    return whole.join(cut, ["doc_id", "searched"], "left").select(
         "doc_id", "n_bytes", F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
         F.coalesce("n_spans", F.lit(0)).alias("n_spans"), F.coalesce("kept", "sha").alias("kept_sha256"))
 

@@ -66,6 +66,15 @@ def test_no_rows_and_no_ids(spark):
     assert {(r.doc_id, r.n_removed) for r in rows} == {(None, 0), (1, 0)}
 
 
+def test_repeated_rows_give_a_row_each(spark):
+    text = "".join(random.Random(3).choices("abcdef ", k=200))
+    rows = [(1, text[:150]), (2, "x" + text), (2, "x" + text), (3, text + "y"), (3, "zz"), (4, None), (4, None)]
+    got = removal_digests(spark.createDataFrame([(*row, None) for row in rows], KIND)).collect()
+    expected = {row[0]: row for row in by_dictionary(dict([rows[0], rows[1], rows[3], rows[5]]))}
+    other = (3, 2, 0, 0, hashlib.sha256(b"zz").hexdigest())
+    assert sorted(map(tuple, got)) == sorted([expected[1], expected[2], expected[2], expected[3], other, expected[4], expected[4]])
+
+
 def test_no_task_sorts_all_surroundings_of_a_common_passage(spark, monkeypatch):
     pick = random.Random(9)
     letters = "abcdefghijklmnopqrstuvwxyz "
