@@ -182,33 +182,40 @@ def _contexts(live: DataFrame, length: int, whole: bool) -> DataFrame:
 
 
 def _common_owners(surroundings: DataFrame, length: int) -> DataFrame:
-    """(run, context, owner, own) as from sorting, where each string meets its equals alone."""
+    """(run, context, owner, own) as from sorting, where each string meets its equals alone.
+
+    A string is named by its run and a hash of its bytes.
+    """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                rows = [(run, context, doc, i, data[i:i + length])
-                        for run, context, doc, data in zip(*(c.to_pylist() for c in batch.slice(at, 1000).columns))
-                        for i in range(len(data) - length + 1)]
-                yield pa.record_batch([pa.array(c, k) for c, k in zip(
-                    zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()))], names=["run", "context", "doc_id", "at", "string"])
+        for batch in (part for whole in batches for part in slices(whole, "bytes", 1 << 20)):
+            data = batch.column("bytes").to_pylist()
+            sizes = np.array([len(d) for d in data])
+            counts = sizes - length + 1
+            at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            starts = at + np.repeat(np.cumsum(sizes) - sizes, counts)
+            row = pa.array(np.repeat(np.arange(len(data)), counts))
+            yield pa.record_batch([*(batch.column(c).take(row) for c in ("run", "context", "doc_id")), pa.array(at.astype(np.int32)),
+                                   pa.array(hash_spans(b"".join(data), starts, starts + length).view(np.int64))],
+                                  names=["run", "context", "doc_id", "at", "string"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = []
             for places in batch.column("places").to_pylist():
-                gone = np.zeros(max(places, default=-1) + 1, bool)
-                gone[places] = True
+                gone = np.zeros(max(places or (), default=-1) + 1, bool)
+                gone[places or []] = True
                 own.append(np.packbits(gone).tobytes())
             yield pa.record_batch([*(batch.column(c) for c in ("run", "context", "owner")), pa.array(own, pa.binary())],
                                   names=["run", "context", "owner", "own"])
 
-    strings = surroundings.select("run", "context", "doc_id", "bytes").mapInArrow(split, "run long, context long, doc_id long, at int, string binary")
+    strings = surroundings.mapInArrow(split, "run long, context long, doc_id long, at int, string long")
     # Stored, so that a join with a very common string can be split.
-    first = stored(strings.groupBy("string").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                   .where("first < last").select("string", "first"), "strings")
-    return strings.join(first, "string", "left").groupBy("run", "context").agg(
-        F.min("doc_id").alias("owner"), F.collect_list(F.when(F.col("doc_id") > F.col("first"), F.col("at"))).alias("places")).mapInArrow(
+    first = stored(strings.groupBy("run", "string").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                   .where("first < last").select("run", "string", "first"), "strings")
+    gone = (strings.join(first, ["run", "string"]).where("doc_id > first").groupBy("run", "context")
+            .agg(F.collect_list("at").alias("places")))
+    return surroundings.select("run", "context", F.col("doc_id").alias("owner")).join(gone, ["run", "context"], "left").mapInArrow(
         pack, "run long, context long, owner long, own binary")
 
 
