@@ -10,7 +10,7 @@ from reviewlake.jobs.history import BACKFILLED_REVIEWS_SQL
 from reviewlake.jobs.topic import FLAT_FIELDS_SQL, LAST_DELIVERIES_SQL, PROMOTED_REVIEWS_SQL, promoted_from, silver_from
 from reviewlake.lake import Lake
 from reviewlake.operators import gold as gd
-from reviewlake.plans import backfill, increment
+from reviewlake.plans import backfill, charts, increment
 from reviewlake.plans.gold import GOLD_KEY, read_gold
 from reviewlake.plans.refresh import scheduled_refresh as run_refresh
 from reviewlake.plans.serving import export_serving as run_export
@@ -196,3 +196,13 @@ def next_refresh(spark: SparkSession, tables: str) -> DataFrame:
     keys = appended.select(*GOLD_KEY, F.lit(True).alias("appended"))
     return increment.published_in_run(spark, documents, lake, 2).join(keys, GOLD_KEY, "left").select(
         *GOLD_COLUMNS, F.coalesce("appended", F.lit(False)).alias("appended"))
+
+
+def update_charts(spark: SparkSession, tables: str) -> DataFrame:
+    """The rating chart, first counted over Gold and then kept current through two scheduled runs."""
+    lake = Lake.fresh(spark, "charts", gold_base=table_path(tables, GOLD_REVIEWS), topic_base=table_path(tables, TOPIC_MESSAGES))
+    charts.update_charts(spark, lake)
+    for run_id, pages in enumerate((FEED_PAGES, NEXT_FEED_PAGES), 1):
+        run_refresh(spark, read_table(spark, tables, pages), read_table(spark, tables, GAME_CATALOG), lake, run_id)
+        charts.update_charts(spark, lake)
+    return charts.read_charts(spark, lake)[0]
