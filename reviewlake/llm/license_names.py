@@ -30,6 +30,16 @@ for _short, _long in {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "B
     for _version in ("3.0", "4.0"):
         NAMES[f"CC-{_short}-{_version}"] = [f"CC {_short} {_version}", f"CC-{_short} {_version}", f"Creative Commons {_long} {_version}"]
 
+# Short names. Those with a version stand for a GNU license wherever they occur; the others need a word about licensing beside them.
+_SHORT = {name: [name] for name in NAMES if not name.endswith(("-only", "-or-later"))}
+_VERSIONED = {f"{_id}-{kind}": [] for _id, _, _ in GNU for kind in ("only", "or-later")}
+for _id, _, _version in GNU:
+    _letters = _id.split("-")[0]
+    _called = [_id, *[f"{gnu}{_letters}{link}{_version}" for gnu in ("", "GNU ") for link in ("v", " v", " version ")]]
+    _VERSIONED[f"{_id}-only"] = [*_called, f"{_id}-only"]
+    _VERSIONED[f"{_id}-or-later"] = [f"{_id}-or-later", f"{_id}+", f"{_letters}v{_version}+", *[
+        f"{name} or {later}" for name in _called for later in ("later", "any later version")]]
+
 NOTICES = {name: [f"Licensed under the {called}." for called in names] for name, names in NAMES.items()}
 # Every phrase of a license that one of its notices holds must stand in a text word by word.
 PHRASES = {name: list(names) for name, names in NAMES.items()}
@@ -40,6 +50,12 @@ def add(license: str, phrases: list[str], *notices: str) -> None:
     PHRASES[license][:0] = phrases
 
 
+for _id, _names in _SHORT.items():
+    for _short in _names:
+        _lines = [f"License: {_short}", f"Licensed under {_short}", f"Released under {_short}", f"{_short} licensed"]
+        add(_id, _lines, *_lines)
+for _id, _names in _VERSIONED.items():
+    add(_id, _names, *_names)
 add("MIT", ["to deal in the Software without restriction", "subject to the following conditions"],
     "Released under the MIT License.",
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "

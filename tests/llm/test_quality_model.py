@@ -1,6 +1,9 @@
 """The classifier's accuracy on documents whose labels it never reads."""
 
-from reviewlake.llm.quality_model import scored_documents
+import numpy as np
+from pyspark.sql import functions as F
+
+from reviewlake.llm.quality_model import RIDGE, fit_quality, scored_documents, statistics_table
 
 
 def test_held_out_accuracy(spark, medium_tables):
@@ -20,3 +23,16 @@ def test_odd_rows_and_no_labels(spark):
     assert [r.score for r in scored_documents(documents, labels).collect()] == [0.5] * 4
     some = spark.createDataFrame([(1, 1), (2, None), (3, 0), (None, 1)], "doc_id long, quality int")
     assert scored_documents(documents, some).count() == 4
+
+
+def test_weights_solve_the_pooled_equations(spark, small_tables):
+    """The weights against a least-squares fit of all rows at once."""
+    documents, labels = (spark.read.parquet(f"{small_tables}/{t}.parquet") for t in ("documents", "labels"))
+    statistics, marks = statistics_table(documents), labels.selectExpr("doc_id", "quality as label")
+    model = fit_quality(statistics, marks, seed=11)
+    draw = F.xxhash64("doc_id", F.lit(11))
+    rows = statistics.join(marks, "doc_id").where(F.pmod(F.shiftright(draw, 20), F.lit(5)) != 0).where("label is not null").collect()
+    z = model.features(np.array([r.x for r in rows]))
+    padded = np.vstack([z, np.sqrt(RIDGE) * np.eye(z.shape[1])])
+    weights = np.linalg.lstsq(padded, np.array([r.label for r in rows] + [0.0] * z.shape[1]), rcond=None)[0]
+    assert np.allclose(model.weights, weights, atol=1e-6)
