@@ -17,6 +17,7 @@ from reviewlake.lake import Lake
 from reviewlake.operators.gold import gold_keys, union_aligned
 from reviewlake.operators.joins import drop_matching, keep_matching, measured
 from reviewlake.operators.topic import delivery_order, valid_deliveries
+from reviewlake.plans.compaction import held_keys, is_compacted
 from reviewlake.schemas import GAME_KEY, GOLD_COLUMNS, GOLD_DDL
 from reviewlake.sinks.tables import append_partitioned, list_children, overwrite_partitioned, path_exists, read_or_empty
 
@@ -73,9 +74,13 @@ def append_new_reviews(spark: SparkSession, lake: Lake, candidates: DataFrame, n
     """Appends the candidate rows whose key Gold does not hold; returns exactly the rows appended.
 
     `games`, when given, holds every game of the candidates: Gold is then read for
-    those games only, so a small batch does not scan all of Gold for its keys.
+    those games only, so a small batch does not scan all of Gold for its keys. Of a
+    compacted `gold_base`, only files whose id range holds a candidate are read.
     """
-    held = gold_keys(read_gold(spark, lake))
+    if lake.gold_base and is_compacted(spark, lake.gold_base):
+        held = gold_keys(read_or_empty(spark, lake.gold, GOLD_DDL)).union(held_keys(spark, lake.gold_base, candidates))
+    else:
+        held = gold_keys(read_gold(spark, lake))
     if games is not None:
         held = keep_matching(held, games, [GAME_KEY])
     new = drop_matching(candidates.select(*GOLD_COLUMNS), held, GOLD_KEY)
