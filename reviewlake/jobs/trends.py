@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlake.functions.time import utc_date
-from reviewlake.operators import fans
+from reviewlake.operators import complaints, fans
 from reviewlake.schemas import GAME_KEY, UNIDENTIFIED_NAME
 from reviewlake.sources.tables import GAME_CATALOG, GOLD_REVIEWS, REVIEW_HISTORY, read_table
 
@@ -23,6 +23,39 @@ SELECT CAST(game AS VARCHAR) AS appid, CAST(row_number() OVER best AS INTEGER) A
 FROM scored WINDOW best AS (PARTITION BY game ORDER BY similarity DESC, other) QUALIFY row_number() OVER best <= 10
 """
 
+# Per (game, review), the flag, text and creation time of the current version.
+_CURRENT_SQL = """
+SELECT app_id, lower(recommended) = 'true' AS liked, review, CAST(floor(timestamp_created / 86400) AS INTEGER) AS day FROM (
+  SELECT *, row_number() OVER (PARTITION BY app_id, review_id ORDER BY floor(timestamp_updated / 86400) DESC NULLS LAST,
+    votes_helpful DESC NULLS LAST, weighted_vote_score DESC NULLS LAST, line_no) AS rn
+  FROM review_history WHERE app_id IS NOT NULL AND review_id IS NOT NULL)
+WHERE rn = 1 AND lower(recommended) IN ('true', 'false')
+"""
+
+# Each game's ten words with the largest difference between their shares of negative and positive reviews.
+COMPLAINT_WORDS_SQL = f"""
+WITH reviews AS ({_CURRENT_SQL}),
+     sizes AS (SELECT app_id, count(*) FILTER (NOT liked) AS neg, count(*) FILTER (liked) AS pos FROM reviews GROUP BY app_id),
+     words AS (SELECT app_id, liked, unnest(list_distinct(list_transform(regexp_extract_all(review, '\\p{{L}}[\\p{{L}}\\p{{M}}]*'), lambda w: lower(w)))) AS word
+               FROM reviews),
+     held AS (SELECT app_id, word, count(*) FILTER (NOT liked) AS n, count(*) FILTER (liked) AS p FROM words GROUP BY ALL)
+SELECT CAST(app_id AS VARCHAR) AS appid, CAST(row_number() OVER best AS INTEGER) AS rank, word, n AS n_negative,
+       n / greatest(neg, 1) AS share_negative, p / greatest(pos, 1) AS share_positive
+FROM held JOIN sizes USING (app_id) WHERE n * greatest(pos, 1) > p * greatest(neg, 1)
+WINDOW best AS (PARTITION BY app_id ORDER BY n * greatest(pos, 1) - p * greatest(neg, 1) DESC, word) QUALIFY row_number() OVER best <= 10
+"""
+
+# Each game's three days with the most negative reviews above the average of the 28 days before.
+REVIEW_BOMBS_SQL = f"""
+WITH days AS (SELECT app_id, day, count(*) FILTER (NOT liked) AS n_negative, count(*) FILTER (liked) AS n_positive
+              FROM ({_CURRENT_SQL}) WHERE day IS NOT NULL GROUP BY ALL),
+     usual AS (SELECT d.*, (SELECT coalesce(sum(n_negative), 0) FROM days b WHERE b.app_id = d.app_id AND b.day BETWEEN d.day - 28 AND d.day - 1) AS n_before
+               FROM days d WHERE n_negative > 0)
+SELECT CAST(app_id AS VARCHAR) AS appid, CAST(row_number() OVER worst AS INTEGER) AS rank, DATE '1970-01-01' + day AS day, n_negative, n_positive,
+       CAST(n_before AS BIGINT) AS n_before
+FROM usual WINDOW worst AS (PARTITION BY app_id ORDER BY 28 * n_negative - n_before DESC, day) QUALIFY row_number() OVER worst <= 3
+"""
+
 
 def gold_rating_trend(spark: SparkSession, tables: str) -> DataFrame:
     """Per game and week (its Monday), how many Gold reviews recommend the game or not.
@@ -65,3 +98,13 @@ def catalog_drift(spark: SparkSession, tables: str) -> DataFrame:
 def games_liked_together(spark: SparkSession, tables: str) -> DataFrame:
     """For each game, the ten games most liked by the same people."""
     return fans.games_liked_together(read_table(spark, tables, REVIEW_HISTORY))
+
+
+def complaint_words(spark: SparkSession, tables: str) -> DataFrame:
+    """For each game, the ten words that most set its negative reviews apart."""
+    return complaints.complaint_words(read_table(spark, tables, REVIEW_HISTORY))
+
+
+def review_bombs(spark: SparkSession, tables: str) -> DataFrame:
+    """For each game, the three days on which negative reviews most exceeded their usual number."""
+    return complaints.review_bombs(read_table(spark, tables, REVIEW_HISTORY))

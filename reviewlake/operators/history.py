@@ -190,3 +190,10 @@ def lines_with_game(history: DataFrame) -> DataFrame:
 def review_keys(history: DataFrame) -> DataFrame:
     """Distinct (game, review) keys of the dump."""
     return keyed_lines(history).select(_game_text().alias(GAME_KEY), "review_id").distinct()
+
+
+def current_reviews(history: DataFrame, *columns: Column) -> DataFrame:
+    """(app_id, review_id, *columns) of each review's current version."""
+    order = version_order(F.col("timestamp_updated"), F.col("votes_helpful"), F.col("weighted_vote_score"), F.col("line_no"))
+    return keyed_lines(history).groupBy("app_id", "review_id").agg(F.max_by(F.struct(*columns), order).alias("now")).select(
+        "app_id", "review_id", "now.*")

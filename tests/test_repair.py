@@ -7,6 +7,7 @@ import pytest
 
 from reviewlake.jobs import repair
 from reviewlake.plans.backfill import check_dump
+from reviewlake.plans.edits import apply_edits
 from reviewlake.schemas import GOLD_COLUMNS, GOLD_DDL
 
 NOW = dt.datetime(2024, 1, 1)
@@ -56,3 +57,22 @@ def test_lost_reviews(spark, tables):
 def test_a_dump_with_other_columns_fails(spark, tables):
     with pytest.raises(ValueError, match="app_name"):
         check_dump(spark.read.parquet(f"{tables}/review_history.parquet"))
+
+
+def test_edits_replace_values_that_the_newest_version_has(spark, tmp_path):
+    # Made-up versions: the topic and a page hold edits of review 1; review 9 is not in Gold.
+    gold = spark.createDataFrame([gold_row("10", 1, review="first", votes_up=3, steamid="s")] * 2 + [gold_row("10", 2, review="kept")], GOLD_DDL)
+    sent = [{"appid": "10", "recommendationid": "1", "timestamp_updated": 90, "votes_up": 5, "review": "second"},
+            {"appid": "10", "recommendationid": "01", "timestamp_updated": 90, "votes_up": 4, "review": "fewer votes"},
+            {"appid": "11", "recommendationid": "2", "timestamp_updated": 90, "review": "other game"}]
+    messages = spark.createDataFrame([(None, json.dumps(v).encode(), "t", 0, n, NOW) for n, v in enumerate(sent)],
+                                     "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp")
+    body = json.dumps({"success": 1, "cursor": "", "reviews": [
+        {"recommendationid": "1", "timestamp_updated": 91, "votes_up": 0, "review": "third"}, {"recommendationid": "9", "timestamp_updated": 91}]})
+    pages = spark.createDataFrame([(1, "10", 1, "*", NOW, body)],
+                                  "run_id bigint, appid string, page_no int, cursor_sent string, fetched_at timestamp, body string")
+    for name, seen, expected in (("topic", pages.limit(0), ("second", 5)), ("both", pages, ("third", 0))):
+        edited = apply_edits(spark, gold, messages, seen, f"{tmp_path}/{name}")
+        assert sorted((r.review_id, r.review, r.votes_up, r.steamid) for r in edited.collect()) == [(1, *expected, "s")] * 2 + [(2, "kept", None, None)]
+        again = apply_edits(spark, edited, messages, seen, f"{tmp_path}/{name}-again")
+        assert again.exceptAll(edited).isEmpty() and edited.exceptAll(again).isEmpty()
