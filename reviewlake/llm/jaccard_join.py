@@ -135,6 +135,25 @@ def _near(percent: int) -> Column:
     return F.expr(f"{100 + percent} * ({apart}) <= {100 - percent} * (a_n + b_n)")
 
 
+def _size_class(n: str) -> str:
+    """Classes of set sizes: one for each size up to 16, then of about 6 % each."""
+    return f"cast(floor(16 * ln({n})) as int)"
+
+
+def _list_pairs(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of entries in the same lists whose sizes allow a link, the larger set first.
+
+    A set shares at most the shingles that it does not hold alone, which bounds the size of
+    a partner. Entries meet only partners of such a size, so a long list of similar short
+    texts that each hold words of their own makes no pairs.
+    """
+    most = f"floor({100 + percent} * (n - alone) / {percent}) - n"
+    larger = entries.withColumns({"low": F.expr(f"ceil({percent} * n / 100)"), "high": F.expr(f"least(n, {most})")}).where("low <= high").withColumn(
+        "size_class", F.explode(F.expr(f"sequence({_size_class('low')}, {_size_class('high')})"))).drop("low", "high")
+    smaller = entries.where(f"{most} >= n").withColumn("size_class", F.expr(_size_class("n")))
+    return larger.alias("a").join(smaller.alias("b"), ["h", "size_class"]).where("a.n > b.n or a.n = b.n and a.id > b.id")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that link."""
     left = sets.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("shingles").alias("s_a"))
@@ -178,7 +197,7 @@ def jaccard_groups(documents: DataFrame, percent: int = 80, size: int = 5) -> Da
             both = placed.alias("a").join(open_lists.select("h", "lead.*").alias("b"), "h")
         else:
             rest = placed.join(open_lists.select("h"), "h", "left_semi")
-            both = rest.alias("a").join(rest.alias("b"), "h")
+            both = _list_pairs(rest, percent)
         crossing = both.where("a.component != b.component").select(
             *[F.col(f"{side}.{c}").alias(name) for side in "ab"
               for c, name in (("id", side), ("n", f"{side}_n"), ("alone", f"{side}_alone"), ("at", f"{side}_at"),
@@ -187,7 +206,7 @@ def jaccard_groups(documents: DataFrame, percent: int = 80, size: int = 5) -> Da
         if turn < LEADER_ROUNDS:
             pairs = crossing.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
         else:  # every shared prefix shingle of a pair is here, so their number is exact
-            pairs = (crossing.where("a > b").groupBy("a", "b", "a_n", "b_n")
+            pairs = (crossing.groupBy("a", "b", "a_n", "b_n")
                      .agg(F.count("*").alias("common"), F.max("a_at").alias("a_at"), F.max("b_at").alias("b_at"))
                      .where(_may_link(percent, "common", "a_at", "b_at")).select("a", "b"))
         new = stored(_verified(pairs, sets, percent), "links")

@@ -50,6 +50,16 @@ def test_groups_near_the_threshold(spark):
     assert {tuple(r) for r in got.collect()} == all_pairs(texts)
 
 
+def test_form_letters(spark):
+    """Many short texts of nearly equal sizes with words of their own, on both sides of the threshold."""
+    pick = random.Random(8)
+    letter = "dear {} we thank you for your order of {} and will send it very soon by post to the place you named in it {}".split()
+    texts = {i: " ".join(w if w != "{}" else f"v{pick.randrange(12)}" for w in letter[:pick.choice((14, 15, 24, 25, 26))]) for i in range(300)}
+    texts |= {300 + i: f"name{i} {' '.join(letter[2:12 + i % 9])}" for i in range(100)}
+    got = jaccard_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert {tuple(r) for r in got.collect()} == all_pairs(texts)
+
+
 @pytest.mark.parametrize("folder", ["small_tables", "odd_tables"])
 def test_sample_tables(spark, folder, request):
     documents = spark.read.parquet(f"{request.getfixturevalue(folder)}/documents.parquet")
