@@ -15,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewlake.lake import fresh_folder
 from reviewlake.operators.history import history_to_gold
 from reviewlake.schemas import GAME_KEY
 
@@ -39,7 +40,11 @@ def labelled_history(history: DataFrame) -> DataFrame:
 
 
 def fit_recommender(training: DataFrame, max_iter: int = 20, reg: float = 0.01) -> PipelineModel:
-    """Fits tokenizer, hashed TF-IDF and a logistic regression on labelled rows."""
+    """Fits tokenizer, hashed TF-IDF and a logistic regression on labelled rows.
+
+    The model is saved and loaded again. A freshly fitted one keeps its training summary,
+    and with that the session, which cannot be sent to tasks once a query was observed in it.
+    """
     stages = [
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern="(?U)\\W+", toLowercase=True),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=TEXT_FEATURES),
@@ -47,7 +52,9 @@ def fit_recommender(training: DataFrame, max_iter: int = 20, reg: float = 0.01)
         VectorAssembler(inputCols=["tfidf", *[f"log_{c}" for c in COUNTERS]], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg),
     ]
-    return Pipeline(stages=stages).fit(training)
+    folder = fresh_folder(training.sparkSession, "recommender")
+    Pipeline(stages=stages).fit(training).save(folder)
+    return PipelineModel.load(folder)
 
 
 def predict(model: PipelineModel, reviews: DataFrame) -> DataFrame:

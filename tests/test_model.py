@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from reviewlake.jobs import model as model_jobs
@@ -44,6 +45,17 @@ def test_held_out_accuracy_on_reviews_with_a_signal(spark):
     assert scored.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
 
 
+def test_model_scores_in_a_session_that_observed_a_query(spark):
+    observed = Observation()
+    spark.range(3).observe(observed, F.count("*").alias("n")).collect()
+    assert observed.get == {"n": 3}
+    ddl = ("appid string, review_id bigint, recommended boolean, review string, num_games_owned bigint, "
+           "playtime_forever bigint, playtime_last_two_weeks bigint")
+    reviews = spark.createDataFrame([("10", i, i % 2 == 0, "great" if i % 2 == 0 else "boring", 1, 1, 1) for i in range(40)], ddl)
+    model = recommend.fit_recommender(recommend.features(reviews).withColumn("label", F.col("recommended").cast("double")))
+    assert recommend.predict(model, reviews).where("predicted = recommended").count() == 40
+
+
 def test_model_on_the_history_is_no_worse_than_the_majority_answer(spark, small_tables):
     labelled = recommend.labelled_history(read_table(spark, small_tables, "review_history"))
     train, held_out = labelled.randomSplit([0.8, 0.2], seed=7)
