@@ -15,16 +15,15 @@ from reviewlake.lake import Lake
 from reviewlake.operators import topic as tp
 from reviewlake.plans.increment import read_silver_increment
 from reviewlake.schemas import FLAT_REVIEW_DDL
-from reviewlake.sinks.tables import COMMIT_MARKER, list_children, overwrite_partitioned, path_exists
-from reviewlake.streaming.jobs import BINARY_FILE_DDL, archive_files, few_listing_tasks
+from reviewlake.sinks.tables import COMMIT_MARKER, has_children, list_children, overwrite_partitioned, path_exists
+from reviewlake.streaming.jobs import BINARY_FILE_DDL, archive_files, many_small_files
 
 RECORD_DDL = f"path string, timestamp timestamp, value binary, reason string, _review struct<{FLAT_REVIEW_DDL}>"
 
 
 def read_documents(spark: SparkSession, inbox: str) -> DataFrame:
     """Each file of the inbox as one message: its path, modification time and bytes."""
-    with few_listing_tasks(spark):
-        files = spark.read.format("binaryFile").schema(BINARY_FILE_DDL).load(inbox)
+    files = spark.read.format("binaryFile").schema(BINARY_FILE_DDL).load(inbox)
     return files.select("path", F.col("modificationTime").alias("timestamp"), F.col("content").alias("value"))
 
 
@@ -41,11 +40,12 @@ def documents_to_silver(spark: SparkSession, lake: Lake) -> DataFrame | None:
     done = [int(name.split("=")[1]) for name in list_children(spark, runs) if path_exists(spark, f"{runs}/{name}/done/{COMMIT_MARKER}")]
     run = f"{runs}/run={max(done, default=0) + 1}"
     if not path_exists(spark, f"{run}/read/{COMMIT_MARKER}"):
-        if not list_children(spark, lake.inbox):
+        if not has_children(spark, lake.inbox):
             return None
-        parsed = tp.with_decoded(read_documents(spark, lake.inbox)).withColumn("reason", tp.malformed_reason())
-        parsed.select("path", "timestamp", F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"), "reason", "_review").write.mode(
-            "overwrite").parquet(f"{run}/read")
+        with many_small_files(spark):
+            parsed = tp.with_decoded(read_documents(spark, lake.inbox)).withColumn("reason", tp.malformed_reason())
+            parsed.select("path", "timestamp", F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"), "reason", "_review").write.mode(
+                "overwrite").parquet(f"{run}/read")
     read = spark.read.schema(RECORD_DDL).parquet(f"{run}/read")
     if read.isEmpty():
         spark.range(1).write.mode("overwrite").parquet(f"{run}/done")

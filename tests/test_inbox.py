@@ -68,3 +68,12 @@ def test_a_run_that_stops_is_finished_first(spark, lake, monkeypatch, step):
     assert _silver(inbox.documents_to_silver(spark, lake)) == EXPECTED
     assert sorted(os.listdir(_local(lake.inbox))) == ["empty.json", "late.json"]
     assert _silver(inbox.documents_to_silver(spark, lake)) == [("30", "2", None, None)]
+
+
+def test_a_task_reads_many_small_documents(spark):
+    lake = Lake.fresh(spark, "many-documents")
+    for i in range(300):
+        _put(_local(lake.inbox), f"{i}.json", '{"appid": "10", "recommendationid": "%d"}' % i)
+    assert inbox.documents_to_silver(spark, lake).count() == 300
+    parts = [name for name in os.listdir(_local(f"{lake.report('inbox_documents')}/run=1/read")) if name.endswith(".parquet")]
+    assert len(parts) <= spark.sparkContext.defaultParallelism
