@@ -30,6 +30,8 @@ from reviewlake.shipping import ship_by_value
 _CUT = re.compile(r" (?=\S)(?<=\S )")
 # Parts of texts that a worker remembers, and their greatest length.
 REMEMBERED, REMEMBERED_LENGTH = 200_000, 64
+# New parts that are encoded at a time: the libraries return about a kilobyte for each.
+ENCODED_TOGETHER = 10_000
 # Parts of texts and different ones after which a block is closed.
 BLOCK_PARTS, BLOCK_DISTINCT = 1_000_000, 200_000
 _NAMES = ["block", "text_key", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "parts", "sizes", "pairs", "counts"]
@@ -74,6 +76,12 @@ class Aligner:
         """Each part, with a space before it, under both tokenizers; None where B does not keep its bytes."""
         found = {p: self._known[p] for p in parts if p in self._known}
         new = [p for p in parts if p not in found]
+        for at in range(0, len(new), ENCODED_TOGETHER):
+            found |= self._encoded(new[at:at + ENCODED_TOGETHER])
+        return found
+
+    def _encoded(self, new: list[str]) -> dict[str, Part | None]:
+        found: dict[str, Part | None] = {}
         pieces = self._b.encode(new, num_threads=1)
         spelled = b"".join([self._b_bytes[i] for ids in pieces for i in ids])
         if spelled != "".join([" " + p for p in new]).encode():

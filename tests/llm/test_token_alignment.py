@@ -3,6 +3,7 @@
 import hashlib
 import os
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
 import sentencepiece
@@ -70,3 +71,16 @@ def test_measures_equal_the_plain_version(spark, monkeypatch, block):
 
 def test_an_empty_table_has_no_measures(spark):
     assert alignment_measures(spark.createDataFrame([], "doc_id long, text string"), BYTES, PIECES).collect() == []
+
+
+def test_new_parts_are_encoded_few_at_a_time(monkeypatch):
+    with open(BYTES, encoding="utf-8") as a, open(PIECES, "rb") as b:
+        spec, model = a.read(), b.read()
+    parts = {f"word{i}" for i in range(10)} | {"a▁b"}
+    expected = token_alignment.Aligner(spec, model).learn(parts)
+    monkeypatch.setattr(token_alignment, "ENCODED_TOGETHER", 3)
+    aligner, sizes = token_alignment.Aligner(spec, model), []
+    encode = aligner._b.encode
+    aligner._b = SimpleNamespace(encode=lambda new, **options: sizes.append(len(new)) or encode(new, **options))
+    assert aligner.learn(parts) == expected and expected["a▁b"] is None
+    assert sizes == [3, 3, 3, 2]
