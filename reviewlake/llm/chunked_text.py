@@ -9,17 +9,39 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from typing import Any
 
 import numpy as np
 
 from reviewlake.shipping import ship_by_value
 
-# Parts kept by one task; beyond it the cache starts anew.
+# Parts that a cache keeps.
 CACHE_PARTS = 600_000
 # A space before more white space, or at the end, may belong to a longer run.
 _RUN = re.compile(r" (?:\s|$)")
 
 
+class RecentParts:
+    """What is known of the text parts used last, at most about `most` of them.
+
+    Many words of a corpus occur once. Parts that are used again outlive them.
+    """
+
+    def __init__(self, most: int):
+        self._half = most // 2
+        self._before: dict[str, Any] = {}
+        self.known: dict[str, Any] = {}
+
+    def unknown(self, parts: set[str]) -> list[str]:
+        """The parts that are not known; all others are in `known` until the next call."""
+        missing = parts.difference(self.known)
+        if missing and len(self.known) > self._half:
+            self._before, self.known, missing = self.known, {}, parts
+        before = self._before
+        self.known.update([(p, before[p]) for p in missing if p in before])
+        return [p for p in missing if p not in before]
+
+
 class ChunkedEncoder:
     """Encodes texts with `encode`, which turns strings into their ids as little-endian 32-bit integers.
 
@@ -30,16 +52,14 @@ class ChunkedEncoder:
         self._encode = encode
         self._special = {s: np.array([i], "<u4").tobytes() for s, i in special.items()}
         self._cut = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")")
-        self._whole: dict[str, bytes] = {}
-        self._spaced: dict[str, bytes] = {}
+        self._whole = RecentParts(CACHE_PARTS)
+        self._spaced = RecentParts(CACHE_PARTS)
 
-    def _learn(self, cache: dict[str, bytes], parts: set[str], lead: str) -> None:
-        missing = list(parts.difference(cache))
+    def _learn(self, cache: RecentParts, parts: set[str], lead: str) -> dict[str, bytes]:
+        missing = cache.unknown(parts)
         if missing:
-            if len(cache) > CACHE_PARTS:
-                cache.clear()
-                missing = list(parts)
-            cache.update(zip(missing, self._encode([lead + p for p in missing])))
+            cache.known.update(zip(missing, self._encode([lead + p for p in missing])))
+        return cache.known
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of one text as unsigned 32-bit integers."""
@@ -51,10 +71,8 @@ class ChunkedEncoder:
                 out += self._encode([section])
             elif section:
                 first, *rest = section.split(" ")
-                self._learn(self._whole, {first}, "")
-                self._learn(self._spaced, set(rest), " ")
-                out.append(self._whole[first])
-                out += map(self._spaced.__getitem__, rest)
+                out.append(self._learn(self._whole, {first}, "")[first])
+                out += map(self._learn(self._spaced, set(rest), " ").__getitem__, rest)
         return np.frombuffer(b"".join(out), "<u4")
 
 

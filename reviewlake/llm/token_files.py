@@ -35,24 +35,49 @@ _BLOCK_SCHEMA = pa.schema([("part", pa.int32()), ("first", pa.int64()), ("low",
                            ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32()))])
 
 
+def _squeezed(numbers: np.ndarray, width: int) -> bytes:
+    """The lowest `width` bits of each number, one after the other. Eight numbers fill `width` bytes."""
+    lanes = np.zeros(len(numbers) + -len(numbers) % 8, np.uint64)
+    lanes[:len(numbers)] = numbers & np.uint64((1 << width) - 1)
+    lanes = np.ascontiguousarray(lanes.reshape(-1, 8).T)
+    out = np.zeros((width, lanes.shape[1]), np.uint8)
+    for i, lane in enumerate(lanes):
+        at, shift = divmod(i * width, 8)
+        lane <<= np.uint64(shift)
+        for byte in range(at, -(-(i + 1) * width // 8)):
+            out[byte] |= lane.astype(np.uint8)
+            lane >>= np.uint64(8)
+    return out.T.tobytes()[:-(-len(numbers) * width // 8)]
+
+
+def _spread(packed: bytes, width: int, n: int) -> np.ndarray:
+    """The `n` numbers of `_squeezed`."""
+    data = np.zeros(-(-n // 8) * width, np.uint8)
+    data[:len(packed)] = np.frombuffer(packed, np.uint8)
+    data = data.reshape(-(-n // 8), width).T.astype(np.uint64)
+    out = np.zeros((-(-n // 8), 8), np.uint32)
+    for i in range(8):
+        at, shift = divmod(i * width, 8)
+        lane = np.zeros(len(out), np.uint64)
+        for byte in range(at, -(-(i + 1) * width // 8)):
+            lane |= data[byte] << np.uint64(8 * (byte - at))
+        out[:, i] = lane >> np.uint64(shift) & np.uint64((1 << width) - 1)
+    return out.ravel()[:n]
+
+
 def pack(ids: np.ndarray) -> dict:
     """One patched frame-of-reference block of unsigned 32-bit ids."""
     low = int(ids.min()) if len(ids) else 0
     rest = ids.astype(np.uint32) - np.uint32(low)
     width = int(np.partition(rest, int((len(rest) - 1) * FITTING))[int((len(rest) - 1) * FITTING)]).bit_length() if len(rest) else 0
     odd_at = np.flatnonzero(rest >> np.uint32(width)) if width < 32 else np.zeros(0, np.int64)
-    bits = np.unpackbits(rest.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, count=width, bitorder="little")
-    return {"low": low, "width": width, "n": len(ids), "packed": np.packbits(bits, bitorder="little").tobytes(),
+    return {"low": low, "width": width, "n": len(ids), "packed": _squeezed(rest, width),
             "odd_at": odd_at.astype("<u4").tobytes(), "odd": rest[odd_at].astype("<u4").tobytes()}
 
 
 def unpack(block: dict) -> np.ndarray:
     """The ids of a block."""
-    n, width = block["n"], block["width"]
-    bits = np.unpackbits(np.frombuffer(block["packed"], np.uint8), count=n * width, bitorder="little")
-    wide = np.zeros((n, 32), np.uint8)
-    wide[:, :width] = bits.reshape(n, width)
-    rest = np.packbits(wide, axis=1, bitorder="little").view("<u4").ravel()
+    rest = _spread(block["packed"], block["width"], block["n"])
     rest[np.frombuffer(block["odd_at"], "<u4")] = np.frombuffer(block["odd"], "<u4")
     return rest + np.uint32(block["low"])
 
@@ -61,8 +86,24 @@ def _encoder(given: dict) -> ChunkedEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     library = Tokenizer.from_str(given["spec"])
     special = {t.content: i for i, t in library.get_added_tokens_decoder().items()}
-    return ChunkedEncoder(lambda texts: [array("I", e.ids).tobytes() for e in library.encode_batch_fast(
-        texts, add_special_tokens=False)], special)
+    n_bytes = np.zeros(library.get_vocab_size(), np.int64)
+    for token, i in library.get_vocab(with_added_tokens=False).items():
+        n_bytes[i] = len(token)  # a letter stands for each byte
+
+    def encode(texts: list[str]) -> list[bytes]:
+        """Ids of each text. Words, each after a space, are encoded as one text, which takes less time, and told apart by their bytes."""
+        if len(texts) > 1:
+            joined = "".join(texts)
+            ids = np.array(library.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
+            ends, data = np.cumsum(n_bytes[ids]), np.frombuffer(joined.encode(), np.uint8)
+            begins = np.flatnonzero(data == ord(" "))
+            cuts = np.searchsorted(ends, begins, "right")
+            if len(begins) == len(texts) and ends[-1] == len(data) and begins[0] == 0 and (ends[cuts[1:] - 1] == begins[1:]).all():
+                of_all, places = ids.tobytes(), [*(4 * cuts).tolist(), 4 * len(ids)]
+                return [of_all[a:b] for a, b in zip(places, places[1:])]
+        return [array("I", e.ids).tobytes() for e in library.encode_batch_fast(texts, add_special_tokens=False)]
+
+    return ChunkedEncoder(encode, special)
 
 
 def write_token_files(documents: DataFrame, tokenizer: str, end_id: int, path: str) -> None:
