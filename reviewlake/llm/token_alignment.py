@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 from typing import NamedTuple
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from reviewlake.llm.chunked_text import RecentParts
 from reviewlake.llm.stored import stored
 from reviewlake.llm.workers import kept, slices
 from reviewlake.shipping import ship_by_value
@@ -30,6 +32,8 @@ from reviewlake.shipping import ship_by_value
 _CUT = re.compile(r" (?=\S)(?<=\S )")
 # Parts of texts that a worker remembers, and their greatest length.
 REMEMBERED, REMEMBERED_LENGTH = 200_000, 64
+# Bytes of text whose parts are held at a time.
+TEXT_BYTES = 1 << 20
 # New parts that are encoded at a time: the libraries return about a kilobyte for each.
 ENCODED_TOGETHER = 10_000
 # Parts of texts and different ones after which a block is closed.
@@ -70,14 +74,16 @@ class Aligner:
                          for i, piece in zip(ids, self._b.id_to_piece(list(ids)))]
         self._b_sizes = np.array([len(piece) for piece in self._b_bytes])
         self._texts = [f"{i}{after}" for i in range(max(len(self._a_sizes), len(self._b_sizes))) for after in _AFTER]
-        self._known: dict[str, Part | None] = {}
+        self._recent = RecentParts(REMEMBERED)
 
     def learn(self, parts: set[str]) -> dict[str, Part | None]:
         """Each part, with a space before it, under both tokenizers; None where B does not keep its bytes."""
-        found = {p: self._known[p] for p in parts if p in self._known}
-        new = [p for p in parts if p not in found]
+        new = self._recent.unknown(parts)
+        known = self._recent.known
+        found = {p: known[p] for p in parts if p in known}
         for at in range(0, len(new), ENCODED_TOGETHER):
             found |= self._encoded(new[at:at + ENCODED_TOGETHER])
+        known.update((p, found[p]) for p in new if len(p) <= REMEMBERED_LENGTH)
         return found
 
     def _encoded(self, new: list[str]) -> dict[str, Part | None]:
@@ -89,11 +95,7 @@ class Aligner:
             found |= {p: None for p, good in zip(new, kept) if not good}
             new, pieces = [p for p, good in zip(new, kept) if good], [ids for ids, good in zip(pieces, kept) if good]
         encoded = self._a.encode_batch_fast([" " + p for p in new], add_special_tokens=False)
-        fresh = dict(zip(new, self._align([e.ids for e in encoded], pieces)))
-        if len(self._known) > REMEMBERED:
-            self._known.clear()
-        self._known.update((p, value) for p, value in fresh.items() if len(p) <= REMEMBERED_LENGTH)
-        return found | fresh
+        return found | dict(zip(new, self._align([e.ids for e in encoded], pieces)))
 
     def _align(self, a_lists: list[list[int]], b_lists: list[list[int]]) -> Iterator[Part]:
         """Both token lists of each part, aligned for all parts together as if they were one text."""
@@ -123,7 +125,9 @@ class Block:
     """Aligned texts whose token pairs are counted together."""
 
     def __init__(self, number: int):
-        self.number, self.places, self.parts, self.n_parts = number, {}, [], 0
+        self.number, self.places, self.n_parts = number, {}, 0
+        # Of each different part: n_a, n_b, n_groups and its number of pairs; and all pairs.
+        self.figures, self.pairs = array("q"), bytearray()
         self.texts: list[tuple[bytes, int, np.ndarray, str]] = []
 
     def add(self, text: str, copies: int, cut: list[str], known: dict[str, Part | None]) -> None:
@@ -135,7 +139,8 @@ class Block:
         for part, value in zip(cut, found):
             if part not in places:
                 places[part] = len(places)
-                self.parts.append(value)
+                self.figures.extend((value.n_a, value.n_b, value.n_groups, len(value.pairs) // 8))
+                self.pairs += value.pairs
         groups = "".join([value.groups for value in found])[:-1]
         self.texts.append((hashlib.sha256(text.encode()).digest(), copies, np.array(list(map(places.__getitem__, cut)), np.int32),
                            hashlib.sha256(groups.encode()).hexdigest()))
@@ -146,8 +151,8 @@ class Block:
 
     def rows(self) -> Iterator[pa.RecordBatch]:
         """One row for each text, and one for the block: the links of each part by pair, and what the block adds to each pair."""
-        figures = np.array([(p.n_a, p.n_b, p.n_groups, len(p.pairs) // 8) for p in self.parts], np.int64).reshape(-1, 4)
-        weight = np.zeros(len(self.parts), np.int64)
+        figures = np.array(self.figures, np.int64).reshape(-1, 4)
+        weight = np.zeros(len(figures), np.int64)
         rows = []
         for key, copies, parts, sha in self.texts:
             np.add.at(weight, parts, copies)
@@ -155,7 +160,7 @@ class Block:
             if len(rows) == 1000:
                 yield _batch(rows)
                 rows = []
-        pairs, place = np.unique(np.frombuffer(b"".join([p.pairs for p in self.parts]), np.int64), return_inverse=True)
+        pairs, place = np.unique(np.frombuffer(bytes(self.pairs), np.int64), return_inverse=True)
         counts = np.zeros(len(pairs), np.int64)
         np.add.at(counts, place, np.repeat(weight, figures[:, 3]))
         yield _batch([*rows, (self.number, None, None, None, None, None, None, place.astype(np.int32), figures[:, 3].astype(np.int32), pairs, counts)])
@@ -175,7 +180,7 @@ def _aligned(texts: DataFrame, spec: str, model: bytes) -> DataFrame:
         aligner = kept(shared, lambda given: Aligner(given["spec"], given["model"]))
         block = Block(TaskContext.get().partitionId() << 32)
         for batch in batches:
-            for some in slices(batch):
+            for some in slices(batch, limit=TEXT_BYTES):
                 texts = some.column("text").to_pylist()
                 cuts = [_CUT.split(text) for text in texts]
                 known = aligner.learn(set().union(*cuts))

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import sys
 from collections import Counter
 from types import SimpleNamespace
 
@@ -84,3 +85,12 @@ def test_new_parts_are_encoded_few_at_a_time(monkeypatch):
     aligner._b = SimpleNamespace(encode=lambda new, **options: sizes.append(len(new)) or encode(new, **options))
     assert aligner.learn(parts) == expected and expected["a▁b"] is None
     assert sizes == [3, 3, 3, 2]
+
+
+def test_a_block_keeps_no_parts_of_its_texts():
+    part = token_alignment.Part(1, 1, 1, "5|7;", (5 << 32 | 7).to_bytes(8, "little"))
+    block, held = token_alignment.Block(0), sys.getrefcount(part)
+    block.add("a a", 2, ["a", "a"], {"a": part})
+    assert sys.getrefcount(part) == held
+    text, of_block = (row for batch in block.rows() for row in batch.to_pylist())
+    assert (text["n_links"], of_block["pairs"], of_block["counts"]) == (2, [5 << 32 | 7], [4])
